@@ -237,3 +237,7 @@ SELECT source, COUNT(line) AS n_rows,
        )) AS n_unbalanced
 FROM p GROUP BY source
 """
+
+LINE_SCAN_SQL = """
+SELECT line FROM text_lines WHERE starts_with(source, 'articles/')
+"""
