@@ -89,7 +89,7 @@ FROM plane_points
 COMPLETE_ROWS_SQL = """
 SELECT point_id, a, b, LABEL FROM plane_points
 WHERE point_id IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL AND LABEL IS NOT NULL
-  AND NOT isnan(a) AND NOT isnan(b)
+  AND (isfinite(a) OR isinf(a)) AND (isfinite(b) OR isinf(b))
 """
 
 COLUMN_RANGES_SQL = """
@@ -122,7 +122,7 @@ SELECT point_id, a, b, c FROM ({_CLEAN_SPACE_SQL})
 FEATURE_VECTORS_SQL = """
 SELECT point_id, [a, b, c] AS features FROM space_points
 WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL
-  AND NOT isnan(a) AND NOT isnan(b) AND NOT isnan(c)
+  AND (isfinite(a) OR isinf(a)) AND (isfinite(b) OR isinf(b)) AND (isfinite(c) OR isinf(c))
 """
 
 # Fields: split at commas, strip one pair of surrounding double quotes.

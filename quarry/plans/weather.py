@@ -131,8 +131,8 @@ FROM weather_days
 # The mean wind speed is rounded half up from the exact mean of values taken
 # to six decimals: sum in millionths, then integer arithmetic.
 _REPORT_AGGS_SQL = """
-  MIN(CASE WHEN NOT isnan(temperaturemin) THEN temperaturemin END) AS min_value,
-  MAX(CASE WHEN NOT isnan(temperaturemax) THEN temperaturemax END) AS max_value,
+  MIN(CASE WHEN (isfinite(temperaturemin) OR isinf(temperaturemin)) THEN temperaturemin END) AS min_value,
+  MAX(CASE WHEN (isfinite(temperaturemax) OR isinf(temperaturemax)) THEN temperaturemax END) AS max_value,
   COUNT(*) AS n,
   CAST(CASE WHEN COUNT(w) > 0 THEN
     (CASE WHEN SUM(w) >= 0
@@ -143,7 +143,7 @@ _REPORT_AGGS_SQL = """
 
 _WITH_W_SQL = f"""
   SELECT *, {_YEAR_SQL} AS year,
-         CAST(round(CASE WHEN NOT isnan(avgwindspeed) THEN avgwindspeed END * 1000000)
+         CAST(round(CASE WHEN (isfinite(avgwindspeed) OR isinf(avgwindspeed)) THEN avgwindspeed END * 1000000)
               AS HUGEINT) AS w
   FROM weather_days
 """
@@ -160,14 +160,14 @@ SELECT station, year, {_REPORT_AGGS_SQL} FROM d GROUP BY station, year
 
 YEARLY_EXTREMES_SQL = f"""
 SELECT {_YEAR_SQL} AS year,
-       MIN(CASE WHEN NOT isnan(temperaturemin) THEN temperaturemin END) AS min_value,
-       MAX(CASE WHEN NOT isnan(temperaturemax) THEN temperaturemax END) AS max_value
+       MIN(CASE WHEN (isfinite(temperaturemin) OR isinf(temperaturemin)) THEN temperaturemin END) AS min_value,
+       MAX(CASE WHEN (isfinite(temperaturemax) OR isinf(temperaturemax)) THEN temperaturemax END) AS max_value
 FROM weather_days GROUP BY 1
 """
 
 OVERALL_EXTREMES_SQL = """
-SELECT MIN(CASE WHEN NOT isnan(temperaturemin) THEN temperaturemin END) AS min_value,
-       MAX(CASE WHEN NOT isnan(temperaturemax) THEN temperaturemax END) AS max_value
+SELECT MIN(CASE WHEN (isfinite(temperaturemin) OR isinf(temperaturemin)) THEN temperaturemin END) AS min_value,
+       MAX(CASE WHEN (isfinite(temperaturemax) OR isinf(temperaturemax)) THEN temperaturemax END) AS max_value
 FROM weather_days
 """
 
