@@ -92,21 +92,36 @@ def prepare(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()
     scaling = MinMaxScaling.fit(clean, cols)
     scaled = clean.select(*keep, *[c for c in cols if c not in keep],
                           *[scaling.scaled(c).alias(f"{c}_scaled") for c in cols])
-    vectors = assemble(scaled, [f"{c}_scaled" for c in cols], FEATURES)
+    vectors = assemble(spread(scaled), [f"{c}_scaled" for c in cols], FEATURES)
     return scaling, vectors.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as there are task slots.
+
+    Iterative fits pass over the cached table many times, so a table read
+    into fewer partitions than slots (one large file, say) would leave slots
+    idle on every pass. A table that already has enough partitions (the
+    normal case for a large input) is left as it is: no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def fit_on(scaling: MinMaxScaling, vectors: DataFrame, k: int, seed: int = 1,
-           max_iter: int = 100, restarts: int = 1) -> ClusterFit:
+           max_iter: int = 100, restarts: int = 1, tol: float = 0.0) -> ClusterFit:
     """Fit k-means on prepared vectors; the best of ``restarts`` seeds by cost.
 
     A zero tolerance lets Lloyd's iterations run until the assignment stops
-    changing, so the centres are the means of their points.
+    changing (or ``max_iter`` is reached), so the centres are the means of
+    their points.
     """
     _validate(k)
     best = None
     for s in range(seed, seed + max(1, restarts)):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0,
+        model = KMeans(k=k, seed=s, maxIter=max_iter, tol=tol,
                        featuresCol=FEATURES, predictionCol="_kmeans").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
@@ -223,10 +238,13 @@ def silhouette(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) -> Dat
 
 
 def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
-                     seed: int = 1) -> DataFrame:
+                     seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
     """Silhouette for every k from ``low`` to ``high`` inclusive: ``k, silhouette``.
 
-    Scaling is fitted once and the scaled vectors are cached once for all fits.
+    Scaling is fitted once and the scaled vectors are cached once for all
+    fits. A sweep compares many k, so each fit uses MLlib's usual stopping
+    rule (20 iterations or centres moving less than ``tol``) rather than
+    iterating to a fixed point.
     """
     if low < 2 or low > high:
         raise ValueError(f"need 2 <= low <= high, got low={low}, high={high}")
@@ -234,7 +252,7 @@ def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
     rows = []
     try:
         for k in range(low, high + 1):
-            fit = fit_on(scaling, vectors, k, seed)
+            fit = fit_on(scaling, vectors, k, seed, max_iter=max_iter, tol=tol)
             rows.append((k, silhouette_of(fit)))
     finally:
         vectors.unpersist()
