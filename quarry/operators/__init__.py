@@ -17,6 +17,7 @@ from quarry.operators.features import (
     finite_rows,
 )
 from quarry.operators.ranking import first_rows, top_n
+from quarry.operators.tabular import combine, lookup
 from quarry.operators.text import (
     approx_vocabulary,
     bracket_audit,
@@ -33,6 +34,7 @@ __all__ = [
     "approx_vocabulary",
     "bracket_audit",
     "column_ranges",
+    "combine",
     "corpus_stats",
     "distinct_primes",
     "drop_incomplete",
@@ -43,6 +45,7 @@ __all__ = [
     "finite_rows",
     "first_rows",
     "lines_with_digits",
+    "lookup",
     "prime_factors",
     "revenue_by",
     "sum_of_squares",

@@ -2,6 +2,7 @@
 
 from quarry.sources.csv import (
     parse_csv_lines,
+    read_clean_csv,
     read_csv,
     read_raw_csv,
     write_csv,
@@ -24,6 +25,7 @@ __all__ = [
     "from_ranges",
     "from_records",
     "parse_csv_lines",
+    "read_clean_csv",
     "read_csv",
     "read_lines",
     "read_raw_csv",

@@ -147,3 +147,24 @@ def parse_csv_lines(lines: DataFrame, schema: str | T.StructType, line_col: str
            else F.col(f"_rec.`{f.name}`").alias(f.name)
            for f in struct.fields]
     return df.where(ok).select(*keep, *out)
+
+
+def read_clean_csv(spark: SparkSession, path: str, schema: str | T.StructType,
+                   header: bool = True, sep: str = ",") -> DataFrame:
+    """Read CSV files against a declared schema, dropping malformed records.
+
+    The files are read as lines and every line is judged whole by
+    :func:`parse_csv_lines`, so the rows kept do not depend on which columns
+    a later step reads. With ``header`` a line equal to the header (the
+    schema's names joined by ``sep``) is skipped wherever it occurs. Assumes
+    one record per line (no line breaks inside quoted fields).
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    header_col = None
+    if header:
+        struct = (spark.createDataFrame([], schema).schema
+                  if isinstance(schema, str) else schema)
+        names = sep.join(f.name for f in struct.fields)
+        lines = lines.withColumn("_header", F.col("line") == names)
+        header_col = "_header"
+    return parse_csv_lines(lines, schema, "line", header_col=header_col, sep=sep)

@@ -19,6 +19,7 @@ from quarry.streaming.jobs import (
     start_ingest,
     start_word_counts,
     start_yearly_weather,
+    to_console,
 )
 from quarry.streaming.sources import stream_csv, stream_lines
 
@@ -31,4 +32,5 @@ __all__ = [
     "start_yearly_weather",
     "stream_csv",
     "stream_lines",
+    "to_console",
 ]

@@ -90,6 +90,18 @@ def start_best_days(lines: DataFrame, checkpoint: str, ranking_path: str,
     return _trigger(writer, available_now, interval).start()
 
 
+def to_console(aggregated: DataFrame, checkpoint: str, rows: int = 20,
+               available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Print an aggregated stream's whole current result after every update.
+
+    ``complete`` output: every update shows the full (small) result table.
+    """
+    writer = (aggregated.writeStream.outputMode("complete").format("console")
+                        .option("numRows", rows).option("truncate", False)
+                        .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_ingest(rows: DataFrame, checkpoint: str, table_path: str,
                  available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Append every arriving row to a Parquet table, exactly once.

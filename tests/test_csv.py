@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.sources.csv import parse_csv_lines, read_csv, read_raw_csv, write_csv
+from quarry.sources.csv import parse_csv_lines, read_clean_csv, read_csv, read_raw_csv, write_csv
 from quarry.sources.text import read_lines
 
 # Dirty lines of a point file, made up for the test.
@@ -102,3 +102,12 @@ def test_read_lines_keeps_white_space(spark, scratch):
         f.write("  lead\n\ntrail \t\nrepeat\nrepeat\n")
     got = sorted(r.line for r in read_lines(spark, os.path.join(folder, "*")).collect())
     assert got == sorted(["  lead", "", "trail \t", "repeat", "repeat"])
+
+
+def test_read_clean_csv_from_files(spark, scratch):
+    path = os.path.join(scratch, "points.csv")
+    with open(path, "w") as f:
+        f.write("\n".join(line for line, *_ in DIRTY) + "\n")
+    df = read_clean_csv(spark, path, "a DOUBLE, b DOUBLE, LABEL STRING")
+    assert df.count() == df.select("b").count() == 9
+    assert df.where("LABEL = 'ok'").count() == 1

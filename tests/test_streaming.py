@@ -119,3 +119,17 @@ def test_word_count_stream(spark, scratch):
     got = {r.word: r.n for r in latest_values(spark, table, "word").collect()}
     lines = spark.createDataFrame([(t,) for t in texts], "line string")
     assert got == {r.word: r.n for r in word_counts(lines).collect()}
+
+
+def test_console_sink_runs_each_update(spark, scratch):
+    from quarry.streaming import to_console
+    from quarry.streaming.jobs import running_daily_revenue
+    incoming = os.path.join(scratch, "in")
+    _arrive(spark, FILES[0], incoming, "f0")
+    daily = running_daily_revenue(stream_csv(spark, incoming, RETAIL_SCHEMA))
+    # The console sink prints from the JVM; check the progress it reports.
+    query = to_console(daily, os.path.join(scratch, "ckpt"))
+    run_until_idle(query)
+    progress = query.lastProgress
+    assert "Console" in progress["sink"]["description"]
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2

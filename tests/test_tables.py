@@ -121,3 +121,18 @@ def test_takings_repeats_nulls_and_law(spark):
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_top_n_sizes(spark, n):
     assert takings.largest_entry(_takings(spark), n).count() == n
+
+
+def test_lookup_and_combine(spark, small_dir):
+    from quarry.operators.tabular import combine, lookup
+    from quarry.operators.aggregates import totals
+    df = _takings(spark)
+    first, second = (df.where(F.col("source") == s) for s in ("first", "second"))
+    both = combine(first, second, first.limit(0))
+    assert both.count() == df.count()
+    got = lookup(totals(both, "year", "euros"), "year", 2019).collect()
+    assert [tuple(r) for r in got] == [(2019, 125)]
+    assert lookup(df, "year", 1900).count() == 0
+    plan = lookup(takings.load_takings(spark, small_dir), "year", 2019) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(year,2019)" in plan
