@@ -21,6 +21,7 @@ and centres (k per column).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -238,22 +239,29 @@ def silhouette(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) -> Dat
 
 
 def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
-                     seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+                     seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
+                     concurrent_fits: int = 4) -> DataFrame:
     """Silhouette for every k from ``low`` to ``high`` inclusive: ``k, silhouette``.
 
     Scaling is fitted once and the scaled vectors are cached once for all
     fits. A sweep compares many k, so each fit uses MLlib's usual stopping
     rule (20 iterations or centres moving less than ``tol``) rather than
-    iterating to a fixed point.
+    iterating to a fixed point. Up to ``concurrent_fits`` values of k are
+    fitted at the same time: each k-means pass is a short job, and running
+    several side by side keeps the task slots busy between passes. Every fit
+    is seeded, so the scores do not depend on this.
     """
     if low < 2 or low > high:
         raise ValueError(f"need 2 <= low <= high, got low={low}, high={high}")
     scaling, vectors = prepare(df, cols)
-    rows = []
+
+    def score(k: int) -> tuple[int, float | None]:
+        return k, silhouette_of(fit_on(scaling, vectors, k, seed, max_iter=max_iter, tol=tol))
+
     try:
-        for k in range(low, high + 1):
-            fit = fit_on(scaling, vectors, k, seed, max_iter=max_iter, tol=tol)
-            rows.append((k, silhouette_of(fit)))
+        vectors.count()
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+            rows = list(pool.map(score, range(low, high + 1)))
     finally:
         vectors.unpersist()
     return df.sparkSession.createDataFrame(rows, "k int, silhouette double")
