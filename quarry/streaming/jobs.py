@@ -25,6 +25,7 @@ from quarry.functions.text import space_tokens
 from quarry.operators.ranking import top_n
 from quarry.plans.weather import yearly_report
 from quarry.sources.csv import write_csv
+from quarry.sources.ownership import claim_output
 
 
 def run_until_idle(query: StreamingQuery) -> None:
@@ -63,9 +64,14 @@ def start_best_days(lines: DataFrame, checkpoint: str, ranking_path: str,
     is printed when ``echo`` is set, written as Parquet to ``ranking_path``
     and, when ``snapshot_path`` is given, written there as a headerless CSV
     snapshot with columns ``order_day, revenue`` that replaces the previous
-    one. Late rows are never dropped: they update their day.
+    one. Late rows are never dropped: they update their day. Both folders
+    must be new or earlier outputs of this same query (same checkpoint).
     """
     daily = running_daily_revenue(lines)
+    spark = lines.sparkSession
+    claim_output(spark, ranking_path, checkpoint)
+    if snapshot_path:
+        claim_output(spark, snapshot_path, checkpoint)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         days = batch.select("order_day", F.col("_total").cast("double").alias("revenue"))
@@ -122,9 +128,11 @@ def start_yearly_weather(weather: DataFrame, checkpoint: str, table_path: str,
     """Keep the yearly weather summary of a stream of weather rows up to date.
 
     Each update replaces the Parquet table at ``table_path`` with the
-    summary (``year, min_value, max_value, n, mean_value``).
+    summary (``year, min_value, max_value, n, mean_value``). The folder must
+    be new or an earlier output of this same query.
     """
     summary = yearly_report(weather)
+    claim_output(weather.sparkSession, table_path, checkpoint)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
@@ -150,6 +158,7 @@ def start_word_counts(lines: DataFrame, checkpoint: str, table_path: str,
     ``table_path`` under its batch id; :func:`latest_values` reads the
     current frequencies.
     """
+    claim_output(lines.sparkSession, table_path, checkpoint)
     words = lines.select(F.explode(space_tokens("line")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     writer = (counts.writeStream.outputMode("update")

@@ -133,3 +133,21 @@ def test_console_sink_runs_each_update(spark, scratch):
     progress = query.lastProgress
     assert "Console" in progress["sink"]["description"]
     assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_refuses_to_replace_a_folder_it_did_not_create(spark, scratch):
+    import pytest
+    incoming = os.path.join(scratch, "in")
+    _arrive(spark, FILES[0], incoming, "f0")
+    foreign = os.path.join(scratch, "someone-elses")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as f:
+        f.write("data")
+    stream = stream_csv(spark, incoming, RETAIL_SCHEMA)
+    with pytest.raises(FileExistsError):
+        start_best_days(stream, os.path.join(scratch, "ckpt"), foreign)
+    assert os.listdir(foreign) == ["keep.txt"]
+    ranking = os.path.join(scratch, "ranking")
+    run_until_idle(start_best_days(stream, os.path.join(scratch, "ckpt"), ranking))
+    with pytest.raises(FileExistsError):
+        start_best_days(stream, os.path.join(scratch, "other-ckpt"), ranking)
