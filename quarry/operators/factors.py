@@ -83,13 +83,16 @@ def prime_factors(df: DataFrame, col: str = "n") -> DataFrame:
         "_pe", F.when(p.isNotNull(), F.struct(p.alias("p"), exponent.alias("e"))))
 
     grouped = divisors.groupBy(col, "_n").agg(F.collect_list("_pe").alias("_pe"))
-    small = F.flatten(F.transform(F.array_sort(F.col("_pe")),
-                                  lambda x: F.array_repeat(x["p"], x["e"])))
-    rest = F.aggregate(small, F.col("_n"), lambda acc, q: (acc / q).cast("bigint"))
+    # Values stay below 2^53, so dividing in double and casting back is exact
+    # whenever the divisor divides the value.
+    small = grouped.select(col, "_n", F.flatten(F.transform(
+        F.array_sort(F.col("_pe")), lambda x: F.array_repeat(x["p"], x["e"]))).alias("_small"))
+    rest = small.withColumn("_rest", F.aggregate(
+        F.col("_small"), F.col("_n"), lambda acc, q: (acc / q).cast("bigint")))
     factors = (F.when(F.col("_n") < 2, F.array(F.lit(1).cast("bigint")))
-                .when(rest > 1, F.array_append(small, rest))
-                .otherwise(small))
-    return grouped.select(col, factors.alias("factors"))
+                .when(F.col("_rest") > 1, F.array_append(F.col("_small"), F.col("_rest")))
+                .otherwise(F.col("_small")))
+    return rest.select(col, factors.alias("factors"))
 
 
 def distinct_primes(df: DataFrame, col: str = "n") -> DataFrame:
