@@ -112,27 +112,38 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def fit_on(scaling: MinMaxScaling, vectors: DataFrame, k: int, seed: int = 1,
-           max_iter: int = 100, restarts: int = 1, tol: float = 0.0) -> ClusterFit:
-    """Fit k-means on prepared vectors; the best of ``restarts`` seeds by cost.
+           max_iter: int = 100, restarts: int = 6, tol: float = 0.0,
+           agree: int = 2, same_cost: float = 1e-9) -> ClusterFit:
+    """Fit k-means on prepared vectors, restarting until the best fit is confirmed.
+
+    k-means only finds a local optimum, and which one depends on the seed and
+    on how the rows are partitioned (k-means|| samples per partition). Fits
+    with seeds ``seed``, ``seed + 1``, ... are run until the lowest cost seen
+    has been reached by ``agree`` fits (costs within ``same_cost``,
+    relative), or ``restarts`` fits have run; the lowest-cost fit wins, ties
+    to the smaller seed. Two starts rarely fall into the same poor optimum,
+    so on data with clear clusters this usually stops after two fits.
 
     A zero tolerance lets Lloyd's iterations run until the assignment stops
     changing (or ``max_iter`` is reached), so the centres are the means of
     their points.
     """
     _validate(k)
-    best = None
+    fits: list[tuple[float, int, object]] = []
     for s in range(seed, seed + max(1, restarts)):
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=tol,
                        featuresCol=FEATURES, predictionCol="_kmeans").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    centers = sorted(tuple(float(v) for v in c) for c in best[1].clusterCenters())
-    return ClusterFit(scaling, centers, vectors, best[0])
+        fits.append((model.summary.trainingCost, s, model))
+        best = min(c for c, _, _ in fits)
+        if sum(c <= best + same_cost * max(abs(best), 1e-300) for c, _, _ in fits) >= agree:
+            break
+    cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
+    centers = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
+    return ClusterFit(scaling, centers, vectors, cost)
 
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1,
-               keep: Sequence[str] = (), max_iter: int = 100, restarts: int = 1) -> ClusterFit:
+               keep: Sequence[str] = (), max_iter: int = 100, restarts: int = 6) -> ClusterFit:
     """Clean, scale and cluster ``cols`` into ``k`` groups.
 
     Raises ``ValueError`` for ``k < 2`` or when no row is left after cleaning.
@@ -240,13 +251,14 @@ def silhouette(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) -> Dat
 
 def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
                      seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
-                     concurrent_fits: int = 4) -> DataFrame:
+                     concurrent_fits: int = 4, restarts: int = 3) -> DataFrame:
     """Silhouette for every k from ``low`` to ``high`` inclusive: ``k, silhouette``.
 
     Scaling is fitted once and the scaled vectors are cached once for all
     fits. A sweep compares many k, so each fit uses MLlib's usual stopping
     rule (20 iterations or centres moving less than ``tol``) rather than
-    iterating to a fixed point. Up to ``concurrent_fits`` values of k are
+    iterating to a fixed point; fits of one k restart as in :func:`fit_on`
+    (at most ``restarts`` times). Up to ``concurrent_fits`` values of k are
     fitted at the same time: each k-means pass is a short job, and running
     several side by side keeps the task slots busy between passes. Every fit
     is seeded, so the scores do not depend on this.
@@ -256,7 +268,9 @@ def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
     scaling, vectors = prepare(df, cols)
 
     def score(k: int) -> tuple[int, float | None]:
-        return k, silhouette_of(fit_on(scaling, vectors, k, seed, max_iter=max_iter, tol=tol))
+        fit = fit_on(scaling, vectors, k, seed, max_iter=max_iter, tol=tol,
+                     restarts=restarts, same_cost=1e-4)
+        return k, silhouette_of(fit)
 
     try:
         vectors.count()
