@@ -39,6 +39,12 @@ def of_kind(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.where(F.col("source").startswith(prefix))
 
 
+def file_kind(source: str = "source"):
+    """The kind of a text file: the first part of its path (``articles``,
+    ``lyrics``), or the whole path when it has no folder."""
+    return F.substring_index(F.col(source), "/", 1)
+
+
 def five_letter_words(lines: DataFrame) -> DataFrame:
     """Occurrences of five-character words other than 'DisCo'."""
     return filter_words(tokenize(lines, "line"), FIVE, EXCLUDED)
@@ -112,6 +118,12 @@ def text_word_counts_per_source(spark: SparkSession, data_dir: str) -> DataFrame
     return word_counts(load_lines(spark, data_dir), "line", by=["source"])
 
 
+def text_word_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies per kind of file (articles, lyrics) in one pass."""
+    lines = load_lines(spark, data_dir).withColumn("kind", file_kind())
+    return word_counts(lines, "line", by=["kind"])
+
+
 def text_five_letter_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     words = five_letter_words(of_kind(load_lines(spark, data_dir), ARTICLES))
     return words.agg(F.count(F.lit(1)).alias("n"))
@@ -169,6 +181,12 @@ WITH t AS ({_TOKENS_SQL}), w AS (SELECT source, unnest(tokens) AS word FROM t)
 SELECT source, word, COUNT(*) AS n FROM w GROUP BY source, word
 """
 
+WORD_COUNTS_BY_KIND_SQL = f"""
+WITH t AS ({_TOKENS_SQL}),
+w AS (SELECT split_part(source, '/', 1) AS kind, unnest(tokens) AS word FROM t)
+SELECT kind, word, COUNT(*) AS n FROM w GROUP BY kind, word
+"""
+
 TOP_WORDS_SQL = f"""
 WITH t AS ({_TOKENS_SQL}), w AS (SELECT unnest(tokens) AS word FROM t),
 c AS (SELECT word, COUNT(*) AS count FROM w WHERE word <> '' GROUP BY word)

@@ -56,6 +56,12 @@ def overall_extremes(weather: DataFrame) -> DataFrame:
     return extremes(weather, "temperaturemin", "temperaturemax")
 
 
+def station_extremes(weather: DataFrame) -> DataFrame:
+    """Lowest minimum and highest maximum temperature of each station over its
+    whole history: ``station, min_value, max_value``."""
+    return extremes(weather, "temperaturemin", "temperaturemax", by=["station"])
+
+
 def first_records(weather: DataFrame, n: int = 3) -> DataFrame:
     """The first ``n`` rows ordered by every column ascending, nulls first.
 
@@ -101,6 +107,10 @@ def weather_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_year(load_weather(spark, data_dir))
 
 
+def weather_station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_extremes(load_weather(spark, data_dir))
+
+
 def weather_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_records(load_weather(spark, data_dir))
 
@@ -165,6 +175,13 @@ SELECT {_YEAR_SQL} AS year,
 FROM weather_days GROUP BY 1
 """
 
+STATION_EXTREMES_SQL = """
+SELECT station,
+       MIN(CASE WHEN (isfinite(temperaturemin) OR isinf(temperaturemin)) THEN temperaturemin END) AS min_value,
+       MAX(CASE WHEN (isfinite(temperaturemax) OR isinf(temperaturemax)) THEN temperaturemax END) AS max_value
+FROM weather_days GROUP BY station
+"""
+
 OVERALL_EXTREMES_SQL = """
 SELECT MIN(CASE WHEN (isfinite(temperaturemin) OR isinf(temperaturemin)) THEN temperaturemin END) AS min_value,
        MAX(CASE WHEN (isfinite(temperaturemax) OR isinf(temperaturemax)) THEN temperaturemax END) AS max_value

@@ -3,6 +3,7 @@
 * :func:`stream_csv` / :func:`stream_lines` -- file sources with declared schemas.
 * :func:`start_best_days` -- running revenue per day and the current top days,
   printed and written as a CSV snapshot after every update.
+* :func:`start_daily_revenue` -- running revenue of every day.
 * :func:`start_ingest` -- typed CSV rows appended to a Parquet table.
 * :func:`start_yearly_weather` -- the running yearly weather summary.
 * :func:`start_word_counts` -- running word frequencies.
@@ -16,6 +17,7 @@ from quarry.streaming.jobs import (
     latest_values,
     run_until_idle,
     start_best_days,
+    start_daily_revenue,
     start_ingest,
     start_word_counts,
     start_yearly_weather,
@@ -27,6 +29,7 @@ __all__ = [
     "latest_values",
     "run_until_idle",
     "start_best_days",
+    "start_daily_revenue",
     "start_ingest",
     "start_word_counts",
     "start_yearly_weather",

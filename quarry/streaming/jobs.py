@@ -54,6 +54,28 @@ def running_daily_revenue(lines: DataFrame) -> DataFrame:
                  .agg(F.sum("_rev").alias("_total")))
 
 
+def start_daily_revenue(lines: DataFrame, checkpoint: str, table_path: str,
+                        available_now: bool = True, interval: str | None = None
+                        ) -> StreamingQuery:
+    """Keep the revenue of every day of a stream of order lines up to date.
+
+    Each update replaces the Parquet table at ``table_path`` with one row
+    per day (``order_day, revenue``). The folder must be new or an earlier
+    output of this same query.
+    """
+    daily = running_daily_revenue(lines)
+    claim_output(lines.sparkSession, table_path, checkpoint)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        batch.select("order_day", F.col("_total").cast("double").alias("revenue")) \
+             .write.mode("overwrite").parquet(table_path)
+
+    writer = (daily.writeStream.outputMode("complete")
+                   .option("checkpointLocation", checkpoint)
+                   .foreachBatch(publish))
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_best_days(lines: DataFrame, checkpoint: str, ranking_path: str,
                     snapshot_path: str | None = None, n: int = 10, echo: bool = True,
                     available_now: bool = True, interval: str | None = None,

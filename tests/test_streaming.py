@@ -151,3 +151,14 @@ def test_refuses_to_replace_a_folder_it_did_not_create(spark, scratch):
     run_until_idle(start_best_days(stream, os.path.join(scratch, "ckpt"), ranking))
     with pytest.raises(FileExistsError):
         start_best_days(stream, os.path.join(scratch, "other-ckpt"), ranking)
+
+
+def test_daily_revenue_stream_equals_batch(spark, scratch):
+    from quarry.streaming import start_daily_revenue
+    incoming, table, ckpt = (os.path.join(scratch, x) for x in ("in", "daily", "ckpt"))
+    for i, rows in enumerate(FILES):
+        _arrive(spark, rows, incoming, f"f{i}")
+        run_until_idle(start_daily_revenue(stream_csv(spark, incoming, RETAIL_SCHEMA), ckpt, table))
+    got = sorted(map(tuple, spark.read.parquet(table).collect()))
+    want = sorted(map(tuple, retail.daily_revenue(_orders(spark, [r for f in FILES for r in f])).collect()))
+    assert got == want
