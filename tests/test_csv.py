@@ -111,3 +111,13 @@ def test_read_clean_csv_from_files(spark, scratch):
     df = read_clean_csv(spark, path, "a DOUBLE, b DOUBLE, LABEL STRING")
     assert df.count() == df.select("b").count() == 9
     assert df.where("LABEL = 'ok'").count() == 1
+
+
+def test_read_csv_infers_types_with_other_delimiter(spark, scratch):
+    path = os.path.join(scratch, "typed.csv")
+    with open(path, "w") as f:
+        f.write("a;b;label\n1.5;2;Ok\n-0.5;3;Fail\n")
+    df = read_csv(spark, path, schema=None, sep=";")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == \
+        [("a", "double"), ("b", "int"), ("label", "string")]
+    assert df.count() == 2

@@ -69,3 +69,14 @@ def test_scores_written_once(spark, scratch):
     assert sorted((r.input_id, r.prediction is None) for r in back) == [(1, False), (2, True)]
     with pytest.raises(Exception):
         score_to_csv(fit, inputs, path, ("input_id", "X"))
+
+
+def test_split_parts_cover_every_row_once(spark):
+    from quarry.operators.regression import split
+    df = spark.range(1000).withColumnRenamed("id", "sample_id")
+    train, test = split(df, "sample_id", (0.7, 0.3), seed=1)
+    ids_train = {r.sample_id for r in train.collect()}
+    ids_test = {r.sample_id for r in test.collect()}
+    assert not ids_train & ids_test and len(ids_train | ids_test) == 1000
+    three = split(df, "sample_id", (1, 1, 2), seed=7)
+    assert sum(p.count() for p in three) == 1000
