@@ -79,6 +79,27 @@ def text_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def print_first_lines(lines: DataFrame, n: int = 10) -> None:
+    """Print the first ``n`` lines (in ``order`` column order when present)."""
+    ordered = lines.orderBy("order") if "order" in lines.columns else lines
+    ordered.select("line").show(n, truncate=False)
+
+
+def articles_report_from_files(spark: SparkSession, glob: str, echo: bool = True) -> DataFrame:
+    """Read article files line by line, print the first ten lines and report
+    the corpus totals and the most frequent five-letter word.
+
+    Lines are numbered by file path and then by their place in the file, so
+    the printed lines are the first lines of the first file.
+    """
+    from quarry.sources.text import read_lines
+    lines = read_lines(spark, glob, with_file=True)
+    if echo:
+        numbered = lines.withColumn("order", F.struct("file", F.monotonically_increasing_id()))
+        print_first_lines(numbered, 10)
+    return text_report(lines)
+
+
 def first_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` lines in file and line order."""
     return top_n(lines.select("source", "line_no", "line"),

@@ -33,6 +33,11 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, WEATHER_SCHEMA, header=True)
 
 
+def yearly_report_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read weather CSV files (header, declared types) and report per year."""
+    return yearly_report(read_weather_csv(spark, path))
+
+
 def with_year(weather: DataFrame, date_col: str = "date") -> DataFrame:
     """Every row with ``year`` added from the date text (null when invalid)."""
     return weather.withColumn("year", iso_year(date_col))

@@ -136,3 +136,25 @@ def test_lookup_and_combine(spark, small_dir):
     plan = lookup(takings.load_takings(spark, small_dir), "year", 2019) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(year,2019)" in plan
+
+
+def test_best_days_from_csv_prints_ranking(spark, scratch, capsys):
+    import os
+    from quarry.sources.csv import write_csv
+    lines = _orders(spark, [("1/6/2021 0:00", 10, 20.0), ("1/7/2021 0:00", 3, 100.0)])
+    path = os.path.join(scratch, "orders")
+    write_csv(lines, path, header=True)
+    rows = retail.best_days_from_csv(spark, path).collect()
+    assert [(r.rank, r.revenue) for r in rows] == [(1, 300.0), (2, 200.0)]
+    out = capsys.readouterr().out
+    assert "2021-01-07" in out and "|rank|" in out.replace(" ", "")
+
+
+def test_yearly_report_from_csv(spark, scratch):
+    import os
+    from quarry.sources.csv import write_csv
+    path = os.path.join(scratch, "weather")
+    write_csv(_weather(spark), path, header=True)
+    got = sorted(map(tuple, weather.yearly_report_from_csv(spark, path).collect()), key=str)
+    want = sorted(map(tuple, weather.yearly_report(_weather(spark)).collect()), key=str)
+    assert got == want

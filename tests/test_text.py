@@ -108,3 +108,21 @@ def test_approx_vocabulary_within_bound(spark):
                                "line string")
     n = approx_vocabulary(df).first().n_distinct
     assert abs(n - 20000) / 20000 < 0.05
+
+
+def test_articles_report_from_files_prints_first_lines(spark, scratch, capsys):
+    import os
+    from quarry.plans.text import articles_report_from_files
+    folder = os.path.join(scratch, "articles")
+    os.makedirs(folder)
+    texts = {"b.txt": ["b1 words", "b2"], "a.txt": [f"a{i} Spark scans" for i in range(12)]}
+    for name, rows in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(rows) + "\n")
+    report = articles_report_from_files(spark, os.path.join(folder, "*")).first()
+    out = capsys.readouterr().out
+    printed = [line.strip("| ").strip() for line in out.splitlines()
+               if line.startswith("|") and "line" not in line]
+    assert printed == [f"a{i} Spark scans" for i in range(10)]
+    all_lines = _lines(spark, texts["a.txt"] + texts["b.txt"])
+    assert tuple(report) == tuple(text_report(all_lines).first())
