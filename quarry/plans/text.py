@@ -100,6 +100,12 @@ def articles_report_from_files(spark: SparkSession, glob: str, echo: bool = True
     return text_report(lines)
 
 
+def word_counts_from_files(spark: SparkSession, glob: str) -> DataFrame:
+    """Read text files line by line and count every space-separated word."""
+    from quarry.sources.text import read_lines
+    return word_counts(read_lines(spark, glob), "line")
+
+
 def first_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` lines in file and line order."""
     return top_n(lines.select("source", "line_no", "line"),

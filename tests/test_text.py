@@ -126,3 +126,14 @@ def test_articles_report_from_files_prints_first_lines(spark, scratch, capsys):
     assert printed == [f"a{i} Spark scans" for i in range(10)]
     all_lines = _lines(spark, texts["a.txt"] + texts["b.txt"])
     assert tuple(report) == tuple(text_report(all_lines).first())
+
+
+def test_word_counts_from_files(spark, scratch):
+    import os
+    from quarry.plans.text import word_counts_from_files
+    folder = os.path.join(scratch, "lyrics")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "song.txt"), "w", encoding="utf-8") as f:
+        f.write("la la  la\n\nla la  la\n  \n")
+    got = {r.word: r.n for r in word_counts_from_files(spark, os.path.join(folder, "*")).collect()}
+    assert got == {"la": 6, "": 3}
