@@ -140,6 +140,7 @@ def fit_metrics(fit: LinearFit, df: DataFrame) -> DataFrame:
     ss_tot = F.col("var_y") * F.col("n_rows")
     return agg.select(
         F.col("n_rows"),
-        F.when(F.col("n_rows") > 0, 1 - F.col("ss_res") / ss_tot).alias("r2"),
+        # A constant label leaves SStot at zero and r2 undefined (null).
+        F.when(F.col("n_rows") > 0, 1 - F.try_divide(F.col("ss_res"), ss_tot)).alias("r2"),
         F.when(F.col("n_rows") > 0, F.sqrt(F.col("ss_res") / F.col("n_rows"))).alias("rmse"),
     )

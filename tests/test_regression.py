@@ -80,3 +80,11 @@ def test_split_parts_cover_every_row_once(spark):
     assert not ids_train & ids_test and len(ids_train | ids_test) == 1000
     three = split(df, "sample_id", (1, 1, 2), seed=7)
     assert sum(p.count() for p in three) == 1000
+
+
+def test_metrics_of_empty_and_constant_parts(spark):
+    fit = fit_linear(_points(spark), ["X"], "label")
+    empty = fit_metrics(fit, _points(spark).where("X > 100")).first()
+    assert (empty.n_rows, empty.r2, empty.rmse) == (0, None, None)
+    one = fit_metrics(fit, _points(spark).where("sample_id = 3")).first()
+    assert one.n_rows == 1 and one.r2 is None and one.rmse >= 0
