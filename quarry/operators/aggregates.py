@@ -45,13 +45,22 @@ def extremes(df: DataFrame, low: str, high: str, by: Sequence[str] = ()) -> Data
 def exact_mean_rounded(col: Column | str, places: int = 2, scale: int = 6) -> Column:
     """Mean of a measure, rounded half up to ``places`` decimals.
 
-    Measures are taken to ``scale`` decimal places and summed exactly, so the
-    rounding does not depend on the order of a floating-point sum. Null and
-    NaN are skipped; a group with no value gives null.
+    Finite measures are taken to ``scale`` decimal places and summed exactly,
+    so the rounding does not depend on the order of a floating-point sum.
+    Null and NaN are skipped; a group with no value gives null. An infinite
+    measure makes the mean infinite (NaN when both signs occur), as a
+    floating-point mean would be.
     """
-    value = skip_nan(_c(col)).cast(f"decimal({18 + scale},{scale})")
-    mean = F.sum(value) / F.count(value)
-    return F.round(mean, places).cast("double")
+    v = skip_nan(_c(col))
+    inf, ninf = F.lit(float("inf")), F.lit(float("-inf"))
+    finite = F.when((v != inf) & (v != ninf), v).cast(f"decimal({18 + scale},{scale})")
+    n_pos = F.count_if(v == inf)
+    n_neg = F.count_if(v == ninf)
+    exact = F.round(F.sum(finite) / F.count(v), places).cast("double")
+    return (F.when((n_pos > 0) & (n_neg > 0), F.lit(float("nan")))
+             .when(n_pos > 0, inf)
+             .when(n_neg > 0, ninf)
+             .otherwise(exact))
 
 
 def yearly_summary(df: DataFrame, year_col: str, low: str, high: str, mean: str,

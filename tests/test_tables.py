@@ -158,3 +158,13 @@ def test_yearly_report_from_csv(spark, scratch):
     got = sorted(map(tuple, weather.yearly_report_from_csv(spark, path).collect()), key=str)
     want = sorted(map(tuple, weather.yearly_report(_weather(spark)).collect()), key=str)
     assert got == want
+
+
+def test_mean_with_infinite_measures(spark):
+    from quarry.operators.aggregates import exact_mean_rounded
+    rows = [("a", 1.0), ("a", 2.005), ("b", float("inf")), ("b", 1.0), ("c", float("inf")),
+            ("c", float("-inf")), ("d", None), ("d", float("nan")), ("e", 1.005), ("e", 1.0)]
+    df = spark.createDataFrame(rows, "g string, w double")
+    got = {r.g: r.m for r in df.groupBy("g").agg(exact_mean_rounded("w").alias("m")).collect()}
+    assert got["a"] == 1.5 and got["b"] == float("inf") and got["c"] != got["c"]
+    assert got["d"] is None and got["e"] == 1.0
