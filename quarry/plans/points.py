@@ -109,10 +109,13 @@ MINMAX_SCALED_SQL = f"""
 WITH s AS ({_CLEAN_SPACE_SQL}),
 r AS (SELECT MIN(a) a0, MAX(a) a1, MIN(b) b0, MAX(b) b1, MIN(c) c0, MAX(c) c1 FROM s)
 SELECT point_id,
-       CASE WHEN a1 = a0 THEN 0.5 ELSE (a - a0) / (a1 - a0) END AS a_scaled,
-       CASE WHEN b1 = b0 THEN 0.5 ELSE (b - b0) / (b1 - b0) END AS b_scaled,
-       CASE WHEN c1 = c0 THEN 0.5 ELSE (c - c0) / (c1 - c0) END AS c_scaled
-FROM s, r
+       CASE WHEN (SELECT a1 = a0 FROM r) THEN 0.5
+            ELSE (a - (SELECT a0 FROM r)) / (SELECT a1 - a0 FROM r) END AS a_scaled,
+       CASE WHEN (SELECT b1 = b0 FROM r) THEN 0.5
+            ELSE (b - (SELECT b0 FROM r)) / (SELECT b1 - b0 FROM r) END AS b_scaled,
+       CASE WHEN (SELECT c1 = c0 FROM r) THEN 0.5
+            ELSE (c - (SELECT c0 FROM r)) / (SELECT c1 - c0 FROM r) END AS c_scaled
+FROM s
 """
 
 UNSCALE_ROUNDTRIP_SQL = f"""

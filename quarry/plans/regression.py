@@ -111,20 +111,20 @@ UNION ALL SELECT 'X', slope FROM m
 
 FITTED_VALUES_SQL = f"""
 WITH m AS ({_LINE_SQL})
-SELECT sample_id, X, label, intercept + slope * X AS prediction
-FROM regression_points, m
+SELECT sample_id, X, label, (SELECT intercept FROM m) + (SELECT slope FROM m) * X AS prediction
+FROM regression_points
 WHERE {_PART_SQL} = 'train' AND X IS NOT NULL AND label IS NOT NULL
 """
 
 PREDICT_ALL_SQL = f"""
 WITH m AS ({_LINE_SQL})
-SELECT sample_id, X, label, intercept + slope * X AS prediction FROM regression_points, m
+SELECT sample_id, X, label, (SELECT intercept FROM m) + (SELECT slope FROM m) * X AS prediction FROM regression_points
 """
 
 PREDICT_VALUES_SQL = f"""
 WITH m AS ({_LINE_SQL})
-SELECT v.X, intercept + slope * v.X AS prediction
-FROM (VALUES (-0.5), (3.14), (7.5)) v(X), m
+SELECT v.X, (SELECT intercept FROM m) + (SELECT slope FROM m) * v.X AS prediction
+FROM (VALUES (-0.5), (3.14), (7.5)) v(X)
 """
 
 _METRICS_SQL = """
@@ -137,19 +137,19 @@ FROM r
 
 TRAINING_SUMMARY_SQL = f"""
 WITH m AS ({_LINE_SQL}),
-r AS (SELECT label, intercept + slope * X AS p FROM regression_points, m
+r AS (SELECT label, (SELECT intercept FROM m) + (SELECT slope FROM m) * X AS p FROM regression_points
       WHERE {_PART_SQL} = 'train' AND X IS NOT NULL AND label IS NOT NULL)
 {_METRICS_SQL}
 """
 
 TEST_ERROR_SQL = f"""
 WITH m AS ({_LINE_SQL}),
-r AS (SELECT label, intercept + slope * X AS p FROM regression_points, m
+r AS (SELECT label, (SELECT intercept FROM m) + (SELECT slope FROM m) * X AS p FROM regression_points
       WHERE {_PART_SQL} = 'test' AND X IS NOT NULL AND label IS NOT NULL)
 {_METRICS_SQL}
 """
 
 TRAIN_AND_SCORE_SQL = f"""
 WITH m AS ({_LINE_SQL})
-SELECT input_id, X, intercept + slope * X AS prediction FROM score_inputs, m
+SELECT input_id, X, (SELECT intercept FROM m) + (SELECT slope FROM m) * X AS prediction FROM score_inputs
 """

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import space_tokens
 from quarry.operators.ranking import top_n
 from quarry.operators.text import (
     approx_vocabulary,
@@ -254,8 +253,9 @@ s AS (SELECT {_STATS_SQL} FROM t WHERE starts_with(source, 'articles/')),
 c AS (SELECT word, COUNT(*) AS cnt FROM ({_FIVE_SQL}) GROUP BY word),
 w AS (SELECT SUM(cnt) AS n_five_letter,
              arg_min(word, (-cnt, word)) AS top_word, MAX(cnt) AS top_word_count FROM c)
-SELECT s.*, COALESCE(w.n_five_letter, 0) AS n_five_letter, w.top_word, w.top_word_count
-FROM s, w
+SELECT s.*, COALESCE((SELECT n_five_letter FROM w), 0) AS n_five_letter,
+       (SELECT top_word FROM w) AS top_word, (SELECT top_word_count FROM w) AS top_word_count
+FROM s
 """
 
 FIRST_LINES_SQL = """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,16 +68,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     # its parent so that work folders of one application stay together.
     parent = base.rsplit("/", 1)[0] if "/" in base else base
     return f"{parent}/quarry-work/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local folder can be used from Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:") or os.path.isabs(path)
