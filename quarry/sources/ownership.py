@@ -13,11 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from quarry.sources.paths import filesystem
 
 
 def _read_marker(fs, marker) -> str:
@@ -37,7 +33,7 @@ def _read_marker(fs, marker) -> str:
 def claim_output(spark: SparkSession, path: str, owner: str) -> None:
     """Allow the job ``owner`` to replace ``path``; raise ``FileExistsError`` if
     the folder exists and belongs to no job or to another one."""
-    fs, target = _fs(spark, path.rstrip("/"))
+    fs, target = filesystem(spark, path.rstrip("/"))
     marker = target.suffix(".owner")
     if fs.exists(marker):
         current = _read_marker(fs, marker)

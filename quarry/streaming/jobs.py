@@ -5,16 +5,15 @@ per calendar day or year, which does not grow with the number of rows, so
 they use ``complete`` output and every update sees the whole (small) table.
 Word counts keep one row per distinct word; they use ``update`` output so a
 trigger writes only the words it changed, appended to a table under the
-trigger's batch id. Readers take the newest value per word
-(:func:`latest_values`). Writing a batch id's folder in overwrite mode makes a
+trigger's batch id, with a periodic snapshot of all totals. Readers take the
+newest value per word (:func:`latest_values`) from the newest snapshot and
+the changes after it. Writing a batch id's folder in overwrite mode makes a
 replayed batch (after a failure) replace its own output instead of adding to
 it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +25,7 @@ from quarry.operators.ranking import top_n
 from quarry.plans.weather import yearly_report
 from quarry.sources.csv import write_csv
 from quarry.sources.ownership import claim_output
+from quarry.sources.paths import partition_values
 
 
 def run_until_idle(query: StreamingQuery) -> None:
@@ -165,37 +165,55 @@ def start_yearly_weather(weather: DataFrame, checkpoint: str, table_path: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def _write_changes(table_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={epoch_id}")
-    return write
-
-
 def start_word_counts(lines: DataFrame, checkpoint: str, table_path: str,
-                      available_now: bool = True, interval: str | None = None
-                      ) -> StreamingQuery:
+                      available_now: bool = True, interval: str | None = None,
+                      compact_every: int = 50) -> StreamingQuery:
     """Keep word frequencies of a stream of lines up to date.
 
-    Every trigger appends the new totals of the words it saw to
-    ``table_path`` under its batch id; :func:`latest_values` reads the
-    current frequencies.
+    Every trigger writes the new totals of the words it saw to
+    ``<table_path>/changes/batch_id=<id>``. Every ``compact_every`` triggers
+    the current totals are also written as a snapshot,
+    ``<table_path>/snapshots/upto=<id>``, so that readers
+    (:func:`latest_values`) read one snapshot and the changes after it, not
+    the whole history. Nothing is deleted: older folders are simply no
+    longer read. A replayed trigger overwrites its own folders.
     """
-    claim_output(lines.sparkSession, table_path, checkpoint)
+    spark = lines.sparkSession
+    claim_output(spark, table_path, checkpoint)
     words = lines.select(F.explode(space_tokens("line")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/changes/batch_id={epoch_id}")
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            current = latest_values(spark, table_path, "word", upto=epoch_id)
+            current.write.mode("overwrite").parquet(f"{table_path}/snapshots/upto={epoch_id}")
+
     writer = (counts.writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint)
-                    .foreachBatch(_write_changes(table_path)))
+                    .foreachBatch(write))
     return _trigger(writer, available_now, interval).start()
 
 
-def latest_values(spark: SparkSession, table_path: str, key: str) -> DataFrame:
-    """The newest row per ``key`` of a table of per-batch changes.
+def latest_values(spark: SparkSession, table_path: str, key: str,
+                  upto: int | None = None) -> DataFrame:
+    """The newest row per ``key`` of a change table written by
+    :func:`start_word_counts` (optionally as of batch ``upto``).
 
-    One aggregate keyed by ``key``: each task keeps only its newest row per
-    key before the shuffle.
+    Reads the newest snapshot and only the change batches after it; the
+    batch filter prunes whole folders. One aggregate keyed by ``key``: each
+    task keeps only its newest row per key before the shuffle.
     """
-    changes = spark.read.parquet(table_path)
+    snapshots = sorted(int(v) for v in partition_values(spark, f"{table_path}/snapshots", "upto")
+                       if upto is None or int(v) <= upto)
+    changes = spark.read.parquet(f"{table_path}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    if snapshots:
+        base = snapshots[-1]
+        snapshot = (spark.read.parquet(f"{table_path}/snapshots/upto={base}")
+                         .withColumn("batch_id", F.lit(base)))
+        changes = changes.where(F.col("batch_id") > base).unionByName(snapshot)
     values = [c for c in changes.columns if c not in (key, "batch_id")]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_v")
     return changes.groupBy(key).agg(newest).select(key, *[F.col(f"_v.{c}") for c in values])

@@ -115,10 +115,16 @@ def test_word_count_stream(spark, scratch):
     for i, t in enumerate(texts):
         with open(os.path.join(incoming, f"{i}.txt"), "w") as f:
             f.write(t + "\n")
-        run_until_idle(start_word_counts(stream_lines(spark, incoming), ckpt, table))
-    got = {r.word: r.n for r in latest_values(spark, table, "word").collect()}
-    lines = spark.createDataFrame([(t,) for t in texts], "line string")
-    assert got == {r.word: r.n for r in word_counts(lines).collect()}
+        run_until_idle(start_word_counts(stream_lines(spark, incoming), ckpt, table,
+                                         compact_every=2))
+        got = {r.word: r.n for r in latest_values(spark, table, "word").collect()}
+        lines = spark.createDataFrame([(t,) for t in texts[:i + 1]], "line string")
+        assert got == {r.word: r.n for r in word_counts(lines).collect()}
+    assert sorted(os.listdir(os.path.join(table, "snapshots"))) == ["upto=1", "upto=3"]
+    # As of an earlier batch: the totals after the first two files.
+    early = {r.word: r.n for r in latest_values(spark, table, "word", upto=1).collect()}
+    first_two = spark.createDataFrame([(t,) for t in texts[:2]], "line string")
+    assert early == {r.word: r.n for r in word_counts(first_two).collect()}
 
 
 def test_console_sink_runs_each_update(spark, scratch):
