@@ -12,7 +12,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-JOBS = [retail.retail_best_days, retail.retail_top_order_lines, weather.weather_yearly_report,
+def ranked_days(spark, data_dir):
+    """The lazy ranking that the best-days job computes before printing it."""
+    return retail.best_days(retail.load_order_lines(spark, data_dir))
+
+
+JOBS = [ranked_days, retail.retail_top_order_lines, weather.weather_yearly_report,
         takings.takings_year_total, points.points_csv_validate, regression.regression_predict_all,
         integers.integer_prime_factors, text.articles_text_report, text.text_word_counts,
         text.text_bracket_audit, text.text_top_words, clustering.cluster_assignments]
@@ -25,7 +30,7 @@ def test_no_python_evaluation(spark, small_dir, job):
 
 
 def test_top_k_is_take_ordered(spark, small_dir):
-    plan = _plan(retail.retail_best_days(spark, small_dir))
+    plan = _plan(ranked_days(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
 
 
@@ -40,7 +45,7 @@ def test_prefix_filter_is_pushed_to_the_scan(spark, small_dir):
 
 
 def test_only_needed_columns_are_read(spark, small_dir):
-    plan = _plan(retail.retail_best_days(spark, small_dir))
+    plan = _plan(ranked_days(spark, small_dir))
     assert "ReadSchema: struct<quantityordered:int,priceeach:double,orderdate:string>" in plan
 
 
