@@ -58,6 +58,7 @@ class ClusterFit:
     centers: list[tuple[float, ...]]
     scaled: DataFrame
     cost: float
+    non_empty: int = 0
 
     @property
     def cols(self) -> tuple[str, ...]:
@@ -139,7 +140,8 @@ def fit_on(scaling: MinMaxScaling, vectors: DataFrame, k: int, seed: int = 1,
             break
     cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
     centers = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
-    return ClusterFit(scaling, centers, vectors, cost)
+    non_empty = sum(1 for size in model.summary.clusterSizes if size > 0)
+    return ClusterFit(scaling, centers, vectors, cost, non_empty)
 
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1,
@@ -229,10 +231,9 @@ def silhouette_of(fit: ClusterFit) -> float | None:
     MLlib's evaluator is exact for squared Euclidean distance: it needs only
     per-cluster counts, sums and sums of squared norms, broadcast as k rows.
     """
-    assigned = fit.assign()
-    used = assigned.select(CLUSTER).distinct().limit(2).count()
-    if used < 2:
+    if fit.non_empty < 2 or len(set(fit.centers)) < 2:
         return None
+    assigned = fit.assign()
     evaluator = ClusteringEvaluator(featuresCol=FEATURES, predictionCol=CLUSTER,
                                     metricName="silhouette",
                                     distanceMeasure="squaredEuclidean")
