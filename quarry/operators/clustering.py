@@ -252,7 +252,7 @@ def silhouette(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) -> Dat
 
 def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
                      seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
-                     concurrent_fits: int = 4, restarts: int = 3) -> DataFrame:
+                     concurrent_fits: int = 6, restarts: int = 3) -> DataFrame:
     """Silhouette for every k from ``low`` to ``high`` inclusive: ``k, silhouette``.
 
     Scaling is fitted once and the scaled vectors are cached once for all
