@@ -83,8 +83,8 @@ def start_best_days(lines: DataFrame, checkpoint: str, ranking_path: str,
     """Keep the ``n`` best-selling days of a stream of order lines up to date.
 
     After every update the current ranking (``rank, order_day, revenue``)
-    is printed when ``echo`` is set, written as Parquet to ``ranking_path``
-    and, when ``snapshot_path`` is given, written there as a headerless CSV
+    is printed when ``echo`` is set and it differs from the last one
+    printed, written as Parquet to ``ranking_path`` and, when ``snapshot_path`` is given, written there as a headerless CSV
     snapshot with columns ``order_day, revenue`` that replaces the previous
     one. Late rows are never dropped: they update their day. Both folders
     must be new or earlier outputs of this same query (same checkpoint).
@@ -95,22 +95,24 @@ def start_best_days(lines: DataFrame, checkpoint: str, ranking_path: str,
     if snapshot_path:
         claim_output(spark, snapshot_path, checkpoint)
 
+    last: dict[str, list] = {}
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
         days = batch.select("order_day", F.col("_total").cast("double").alias("revenue"))
-        ranking = top_n(days, [F.col("revenue").desc(), F.col("order_day").asc()], n)
-        ranking = ranking.cache()
-        try:
-            if echo:
-                print(f"best days after update {epoch_id}:")
-                ranking.orderBy("rank").show(n, truncate=False)
-            ranking.write.mode("overwrite").parquet(ranking_path)
-            if snapshot_path:
-                write_csv(ranking.orderBy("rank").select(
-                              F.date_format("order_day", "yyyy-MM-dd").alias("order_day"),
-                              "revenue"),
-                          snapshot_path, header=False, mode="overwrite", partitions=1)
-        finally:
-            ranking.unpersist()
+        ranked = top_n(days, [F.col("revenue").desc(), F.col("order_day").asc()], n)
+        # At most n rows: taken once, then printed and written from the driver.
+        rows = ranked.collect()
+        ranking = batch.sparkSession.createDataFrame(rows, ranked.schema)
+        if echo and rows != last.get("rows"):
+            print(f"best days after update {epoch_id}:")
+            ranking.orderBy("rank").show(n, truncate=False)
+        last["rows"] = rows
+        ranking.write.mode("overwrite").parquet(ranking_path)
+        if snapshot_path:
+            write_csv(ranking.orderBy("rank").select(
+                          F.date_format("order_day", "yyyy-MM-dd").alias("order_day"),
+                          "revenue"),
+                      snapshot_path, header=False, mode="overwrite", partitions=1)
 
     writer = (daily.writeStream.outputMode("complete")
                    .option("checkpointLocation", checkpoint)
