@@ -1,14 +1,16 @@
 """Prime factorisation of an integer column.
 
-Each distinct value is factorised once. Trial division is expressed as a
-join: the distinct values meet a broadcast table of the primes up to the
-square root of the largest possible value, keeping the pairs where the prime
-divides the value. That table is bounded by the column's type, not by the
-data (4,792 primes cover every 32-bit value), so broadcasting it is safe at
-any scale. The join keeps the hash partitioning of the distinct values, so
-regrouping the divisors per value needs no second shuffle. What remains
-after dividing out the small primes is 1 or a single prime larger than the
-square root.
+Each distinct value is factorised once. Trial division is expressed as an
+equi-join: the primes up to the square root of the largest possible value
+are numbered in blocks of 64, and each value is joined (on the block number)
+with only the blocks it needs -- those holding primes up to its own square
+root, found from an upper bound on the number of primes below a number. The
+prime table is bounded by the column's type, not by the data (4,792 primes,
+75 blocks, cover every 32-bit value), so it is broadcast safely at any
+scale, and a small value meets one block instead of every prime. The join
+keeps the hash partitioning of the distinct values, so regrouping the
+divisors per value needs no second shuffle. What remains after dividing out
+the small primes is 1 or a single prime larger than the square root.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Primes are joined in blocks of this many.
+BLOCK = 64
+
 # Largest magnitude per integer type, which bounds the primes needed.
 _TYPE_LIMITS = {
     T.ByteType: 2**7 - 1,
@@ -60,15 +65,24 @@ def prime_factors(df: DataFrame, col: str = "n") -> DataFrame:
     """
     spark = df.sparkSession
     limit = _value_limit(df, col)
-    primes = spark.createDataFrame(
-        [(p,) for p in small_primes(math.isqrt(limit))], "p bigint")
+    primes = small_primes(math.isqrt(limit))
+    blocks = spark.createDataFrame([(i // BLOCK, p) for i, p in enumerate(primes)],
+                                   "block int, p bigint")
     max_exp = max(1, limit.bit_length())
 
     values = df.select(F.col(col)).where(F.col(col).isNotNull()).distinct() \
                .withColumn("_n", F.col(col).cast("bigint"))
     p, n = F.col("p"), F.col("_n")
-    divides = (n >= 4) & (p * p <= n) & (F.pmod(n, p) == 0)
-    pairs = values.join(F.broadcast(primes), divides, "left")
+    # Rosser and Schoenfeld: pi(x) < 1.25506 x / ln x for x > 1, so the
+    # primes up to sqrt(n) lie within the first `needed` primes.
+    root = F.sqrt(n.cast("double"))
+    needed = F.least(F.lit(len(primes)),
+                     (F.ceil(F.lit(1.25506) * root / F.log(root)) + 1).cast("int"))
+    last_block = F.floor((needed - 1) / BLOCK).cast("int")
+    keyed = values.select(col, "_n", F.explode_outer(
+        F.when(n >= 4, F.sequence(F.lit(0), last_block))).alias("block"))
+    divides = ((keyed["block"] == blocks["block"]) & (p * p <= n) & (F.pmod(n, p) == 0))
+    pairs = keyed.join(F.broadcast(blocks), divides, "left")
 
     # Multiplicity of p in n: divide while it goes evenly (at most log2(n) times).
     exponent = F.aggregate(

@@ -57,4 +57,4 @@ def test_corpus_stats_scan_once(spark, small_dir):
 def test_factor_regrouping_reuses_partitioning(spark, small_dir):
     plan = _plan(integers.integer_prime_factors(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
