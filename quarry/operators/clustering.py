@@ -130,14 +130,24 @@ def fit_on(scaling: MinMaxScaling, vectors: DataFrame, k: int, seed: int = 1,
     their points.
     """
     _validate(k)
-    fits: list[tuple[float, int, object]] = []
-    for s in range(seed, seed + max(1, restarts)):
+
+    def fit_seed(s: int) -> tuple[float, int, object]:
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=tol,
                        featuresCol=FEATURES, predictionCol="_kmeans").fit(vectors)
-        fits.append((model.summary.trainingCost, s, model))
+        return model.summary.trainingCost, s, model
+
+    def confirmed(fits) -> bool:
         best = min(c for c, _, _ in fits)
-        if sum(c <= best + same_cost * max(abs(best), 1e-300) for c, _, _ in fits) >= agree:
-            break
+        return sum(c <= best + same_cost * max(abs(best), 1e-300) for c, _, _ in fits) >= agree
+
+    # The first `agree` fits are always needed; they run side by side.
+    first = min(max(1, restarts), max(1, agree))
+    with ThreadPoolExecutor(max_workers=first) as pool:
+        fits = list(pool.map(fit_seed, range(seed, seed + first)))
+    next_seed = seed + first
+    while not confirmed(fits) and len(fits) < restarts:
+        fits.append(fit_seed(next_seed))
+        next_seed += 1
     cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
     centers = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
     non_empty = sum(1 for size in model.summary.clusterSizes if size > 0)
