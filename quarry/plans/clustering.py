@@ -36,34 +36,43 @@ def complete_plane(plane: DataFrame) -> DataFrame:
 
 
 def cluster_centers_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k = 5 centres of the clean 2-D points, in original units."""
     return cluster_centers(complete_plane(load_plane(spark, data_dir)), PLANE, K)
 
 
 def cluster_centers_3d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k = 5 centres of the 3-D points, in original units."""
     return cluster_centers(load_space(spark, data_dir), SPACE, K)
 
 
 def cluster_scaled_centers_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2-D centres in the [0, 1] units they were fitted in."""
     return scaled_centers(complete_plane(load_plane(spark, data_dir)), PLANE, K)
 
 
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest centre of every clean 2-D point."""
     return assignments(complete_plane(load_plane(spark, data_dir)), PLANE, K, "point_id")
 
 
 def cluster_low_ok_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustering with the `Ok` flag as a dimension; the two centres with the lowest share
+    of `Ok`."""
     return lowest_label_centers(load_plane(spark, data_dir), PLANE, "LABEL", K, n=2)
 
 
 def cluster_silhouette_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette (squared Euclidean, scaled space) of the k = 5 clustering."""
     return silhouette(load_plane(spark, data_dir), PLANE, K)
 
 
 def cluster_silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette for every k from 2 to 13."""
     return silhouette_sweep(load_plane(spark, data_dir), PLANE, 2, 13)
 
 
 def cluster_dirty_csv_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k = 5 centres of points read from dirty CSV lines."""
     records = validate_point_lines(load_point_csv(spark, data_dir))
     complete = drop_incomplete(records, ["a", "b", "LABEL"])
     return cluster_centers(complete, PLANE, K)

@@ -10,18 +10,22 @@ from quarry.sources.tables import read_table
 
 
 def load_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column `n` of the `integer_values` table."""
     return read_table(spark, data_dir, "integer_values", ["n"])
 
 
 def integer_prime_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct integer with its ascending prime factors."""
     return prime_factors(load_integers(spark, data_dir), "n")
 
 
 def integer_distinct_primes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prime dividing some value."""
     return distinct_primes(load_integers(spark, data_dir), "n")
 
 
 def integer_sum_of_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sum of squares as `decimal(38,0)`."""
     return sum_of_squares(load_integers(spark, data_dir), "n")
 
 

@@ -22,14 +22,17 @@ SPACE = ["a", "b", "c"]
 
 
 def load_plane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled 2-D points table."""
     return read_table(spark, data_dir, "plane_points", ["point_id", "a", "b", "LABEL"])
 
 
 def load_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 3-D points table."""
     return read_table(spark, data_dir, "space_points", ["point_id", "a", "b", "c"])
 
 
 def load_point_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the dirty point CSV files."""
     return read_table(spark, data_dir, "point_csv", ["file_name", "line_no", "line"])
 
 
@@ -45,37 +48,46 @@ def validate_point_lines(lines: DataFrame) -> DataFrame:
 
 
 def scaled_space(space: DataFrame) -> tuple[MinMaxScaling, DataFrame]:
+    """Clean 3-D points and the scaling fitted on them (min-max per column)."""
     clean = finite_rows(space, SPACE)
     scaling = MinMaxScaling.fit(clean, SPACE)
     return scaling, scaling.transform(clean, keep=["point_id"])
 
 
 def points_label_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates plus 1 for a label of exactly `Ok`, else 0."""
     return encode_label(load_plane(spark, data_dir), "LABEL", ["point_id", "a", "b"])
 
 
 def points_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled points without a missing value (infinities kept)."""
     return drop_incomplete(load_plane(spark, data_dir))
 
 
 def points_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finite minimum and maximum of each 3-D coordinate."""
     return column_ranges(load_space(spark, data_dir), SPACE)
 
 
 def points_minmax_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean 3-D points scaled to [0, 1] per column."""
     return scaled_space(load_space(spark, data_dir))[1]
 
 
 def points_unscale_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled points mapped back to original units."""
     scaling, scaled = scaled_space(load_space(spark, data_dir))
     return scaling.inverse(scaled, keep=["point_id"])
 
 
 def points_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 3-D point's coordinates as one ordered list."""
     return feature_list(load_space(spark, data_dir), SPACE, keep=["point_id"])
 
 
 def points_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty CSV lines parsed against `a DOUBLE, b DOUBLE, LABEL STRING`, malformed records
+    dropped."""
     return validate_point_lines(load_point_csv(spark, data_dir))
 
 

@@ -16,23 +16,28 @@ PREDICT_AT = (-0.5, 3.14, 7.5)
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression samples: `sample_id, X, label`."""
     return read_table(spark, data_dir, "regression_points", ["sample_id", "X", "label"])
 
 
 def with_part(samples: DataFrame) -> DataFrame:
+    """Samples with their part, 'train' or 'test', from the keyed 70/30 split."""
     return split_parts(samples, "sample_id", WEIGHTS, ("train", "test"), SEED)
 
 
 def training_rows(samples: DataFrame) -> DataFrame:
+    """The samples of the training part."""
     return with_part(samples).where(F.col("part") == "train").drop("part")
 
 
 def test_rows(samples: DataFrame) -> DataFrame:
+    """The samples of the held-out part."""
     return with_part(samples).where(F.col("part") == "test").drop("part")
 
 
 def fit_line(samples: DataFrame, features: tuple[str, ...] = ("X",),
              label: str = "label") -> LinearFit:
+    """Least-squares line of the label on the features, fitted on the training part."""
     return fit_linear(training_rows(samples), list(features), label)
 
 
@@ -43,14 +48,17 @@ def score_to_csv(fit: LinearFit, inputs: DataFrame, path: str, keep: tuple[str,
 
 
 def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's part, train (70%) or test, from an MD5 bucket of its id."""
     return with_part(load_samples(spark, data_dir)).select("sample_id", "part")
 
 
 def regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and slope of the least-squares line fitted on the training part."""
     return fit_line(load_samples(spark, data_dir)).terms(spark)
 
 
 def regression_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted values of the training samples."""
     samples = load_samples(spark, data_dir)
     fit = fit_line(samples)
     train = training_rows(samples).where(F.col("X").isNotNull() & F.col("label").isNotNull())
@@ -58,22 +66,26 @@ def regression_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_predict_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for every sample."""
     samples = load_samples(spark, data_dir)
     return fit_line(samples).predict(samples).select("sample_id", "X", "label", "prediction")
 
 
 def regression_predict_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for X = -0.5, 3.14 and 7.5."""
     fit = fit_line(load_samples(spark, data_dir))
     values = spark.createDataFrame([(x,) for x in PREDICT_AT], "X double")
     return fit.predict(values)
 
 
 def regression_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, R^2 and RMSE on the training part."""
     samples = load_samples(spark, data_dir)
     return fit_metrics(fit_line(samples), training_rows(samples))
 
 
 def regression_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, R^2 and RMSE on the held-out part."""
     samples = load_samples(spark, data_dir)
     return fit_metrics(fit_line(samples), test_rows(samples))
 

@@ -30,6 +30,7 @@ EXCLUDED = ("DisCo",)
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines table: `source, line_no, line`."""
     return read_table(spark, data_dir, "text_lines", ["source", "line_no", "line"])
 
 
@@ -112,35 +113,44 @@ def first_lines(lines: DataFrame, n: int = 10) -> DataFrame:
 
 
 def articles_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article totals: lines, words, characters, digits, five-letter words and the most
+    frequent one."""
     return text_report(of_kind(load_lines(spark, data_dir), ARTICLES))
 
 
 def text_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten article lines in file and line order."""
     return first_lines(of_kind(load_lines(spark, data_dir), ARTICLES))
 
 
 def text_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line, word, character and digit counts per file."""
     return corpus_stats(load_lines(spark, data_dir), "line", by=["source"])
 
 
 def text_lines_with_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines holding any Unicode decimal digit."""
     return lines_with_digits(load_lines(spark, data_dir), "line")
 
 
 def text_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per space token with its position."""
     return tokenize(load_lines(spark, data_dir), "line", keep=["source", "line_no"],
                     position=True)
 
 
 def text_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every word."""
     return word_counts(load_lines(spark, data_dir), "line")
 
 
 def lyrics_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every word of the lyrics files."""
     return word_counts(of_kind(load_lines(spark, data_dir), LYRICS), "line")
 
 
 def text_word_counts_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every word per file."""
     return word_counts(load_lines(spark, data_dir), "line", by=["source"])
 
 
@@ -151,24 +161,29 @@ def text_word_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_five_letter_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of five-character article words other than `DisCo`."""
     words = five_letter_words(of_kind(load_lines(spark, data_dir), ARTICLES))
     return words.agg(F.count(F.lit(1)).alias("n"))
 
 
 def text_top_five_letter_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent such word."""
     return top_words(of_kind(load_lines(spark, data_dir), ARTICLES), "line", n=1,
                      length=FIVE, exclude=EXCLUDED, keep_empty=True, rank_col=None)
 
 
 def text_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent non-empty words."""
     return top_words(load_lines(spark, data_dir), "line", n=20, keep_empty=False)
 
 
 def text_bracket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with unbalanced parentheses per file."""
     return bracket_audit(load_lines(spark, data_dir), "line", by=["source"])
 
 
 def text_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct words."""
     return approx_vocabulary(load_lines(spark, data_dir), "line")
 
 

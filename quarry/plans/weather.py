@@ -25,6 +25,7 @@ REPORT_COLUMNS = ["year", "min_value", "max_value", "n", "mean_value"]
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine columns of the weather table."""
     return read_table(spark, data_dir, "weather_days", WEATHER_COLUMNS)
 
 
@@ -54,10 +55,12 @@ def yearly_report(weather: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def yearly_extremes(weather: DataFrame) -> DataFrame:
+    """Lowest minimum and highest maximum temperature per year of the date text."""
     return extremes(with_year(weather), "temperaturemin", "temperaturemax", by=["year"])
 
 
 def overall_extremes(weather: DataFrame) -> DataFrame:
+    """Lowest minimum and highest maximum temperature over all rows."""
     return extremes(weather, "temperaturemin", "temperaturemax")
 
 
@@ -86,6 +89,7 @@ def export_report(report: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A yearly report written by :func:`export_report`, read back with its schema."""
     return (spark.read.schema(YEARLY_REPORT_SCHEMA).option("header", False)
                  .option("mode", "FAILFAST").csv(path))
 
@@ -93,30 +97,38 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 # Jobs over the tables of a data folder.
 
 def weather_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: lowest minimum, highest maximum, record count, mean wind speed (half up, 2
+    decimals); invalid dates form a null year."""
     return yearly_report(load_weather(spark, data_dir))
 
 
 def weather_station_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly report per station and year."""
     return yearly_report(load_weather(spark, data_dir), by=("station",))
 
 
 def weather_overall_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest minimum and highest maximum over the whole history."""
     return overall_extremes(load_weather(spark, data_dir))
 
 
 def weather_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest minimum and highest maximum per year."""
     return yearly_extremes(load_weather(spark, data_dir))
 
 
 def weather_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with the integer year of its date text (null when invalid)."""
     return with_year(load_weather(spark, data_dir))
 
 
 def weather_station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest minimum and highest maximum per station."""
     return station_extremes(load_weather(spark, data_dir))
 
 
 def weather_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three records in a total order of all columns."""
     return first_records(load_weather(spark, data_dir))
 
 
