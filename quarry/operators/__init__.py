@@ -8,6 +8,16 @@ from quarry.operators.aggregates import (
     totals,
     yearly_summary,
 )
+from quarry.operators.clustering import (
+    ClusterFit,
+    assignments,
+    cluster_centers,
+    fit_kmeans,
+    lowest_label_centers,
+    scaled_centers,
+    silhouette,
+    silhouette_sweep,
+)
 from quarry.operators.factors import distinct_primes, prime_factors
 from quarry.operators.features import (
     MinMaxScaling,
@@ -17,6 +27,7 @@ from quarry.operators.features import (
     finite_rows,
 )
 from quarry.operators.ranking import first_rows, top_n
+from quarry.operators.regression import LinearFit, fit_linear, fit_metrics, split, split_parts
 from quarry.operators.tabular import combine, lookup
 from quarry.operators.text import (
     approx_vocabulary,
@@ -30,7 +41,20 @@ from quarry.operators.text import (
 )
 
 __all__ = [
+    "ClusterFit",
+    "LinearFit",
     "MinMaxScaling",
+    "assignments",
+    "cluster_centers",
+    "fit_kmeans",
+    "fit_linear",
+    "fit_metrics",
+    "lowest_label_centers",
+    "scaled_centers",
+    "silhouette",
+    "silhouette_sweep",
+    "split",
+    "split_parts",
     "approx_vocabulary",
     "bracket_audit",
     "column_ranges",

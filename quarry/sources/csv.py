@@ -29,7 +29,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # and a quoted empty field ("") to the empty value; with the default marker
 # (the empty string) both become null. Marking nulls with a character that
 # does not occur in text keeps '' as an empty string and ',,' as null.
-_NULL_MARKER = "\u0000"
+NULL_MARKER = "\u0000"
 
 # A number field: an optional sign and a decimal number, or NaN / Infinity /
 # -Infinity, optionally padded with white space. An empty field is null.
@@ -66,7 +66,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
               .option("mode", "PERMISSIVE")
               .option("timestampFormat", TIMESTAMP_FORMAT))
     if keep_empty_strings:
-        reader = reader.option("nullValue", _NULL_MARKER)
+        reader = reader.option("nullValue", NULL_MARKER)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarry.sources.csv import _NULL_MARKER, TIMESTAMP_FORMAT
+from quarry.sources.csv import NULL_MARKER, TIMESTAMP_FORMAT
 
 
 def stream_csv(spark: SparkSession, path: str, schema: str | T.StructType,
@@ -20,7 +20,7 @@ def stream_csv(spark: SparkSession, path: str, schema: str | T.StructType,
               .option("header", header)
               .option("quote", '"')
               .option("escape", '"')
-              .option("nullValue", _NULL_MARKER)
+              .option("nullValue", NULL_MARKER)
               .option("timestampFormat", TIMESTAMP_FORMAT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
