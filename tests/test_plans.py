@@ -58,3 +58,35 @@ def test_factor_regrouping_reuses_partitioning(spark, small_dir):
     plan = _plan(integers.integer_prime_factors(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("job, partial", [
+    (retail.retail_daily_revenue, "partial_sum"),
+    (weather.weather_yearly_report, "partial_count"),
+    (text.text_word_counts, "partial_count"),
+    (takings.takings_totals_by_year, "partial_sum"),
+])
+def test_aggregates_combine_before_the_shuffle(spark, small_dir, job, partial):
+    """A key holding a large share of rows is pre-aggregated in every task."""
+    plan = _plan(job(spark, small_dir))
+    exchange = plan.index("Exchange hashpartitioning")
+    assert partial in plan[exchange:]
+
+
+def test_skewed_day_gives_one_row_per_task(spark):
+    """A third of all order lines on one day, spread over eight tasks: the
+    partial sums meet in one exact total."""
+    from quarry.sources.schemas import RETAIL_SCHEMA
+    from pyspark.sql import functions as F
+    base = spark.range(30000).select(
+        F.col("id").alias("ordernumber"),
+        F.when(F.col("id") % 3 == 0, F.lit("11/24/2023 0:00"))
+         .otherwise(F.format_string("%d/%d/2022 0:00", (F.col("id") % 12) + 1, (F.col("id") % 28) + 1))
+         .alias("orderdate"),
+        F.lit(1).alias("quantityordered"), F.lit(2.5).alias("priceeach"))
+    fields = [f.split()[0] for f in RETAIL_SCHEMA.split(", ")]
+    lines = base.select(*[F.col(c) if c in base.columns else F.lit(None).alias(c) for c in fields])
+    days = retail.daily_revenue(lines.repartition(8))
+    rows = {str(r.order_day): r.revenue for r in days.collect()}
+    assert rows["2023-11-24"] == 10000 * 2.5
+    assert sum(rows.values()) == 30000 * 2.5
