@@ -42,8 +42,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a local one only if none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; it is used as is. Only a session without the setting (a local run
-    or a test) gets a fresh local folder.
+    reach; it is used as is, and a cluster session without it is refused.
+    Only a local session without the setting (a local run or a test) gets a
+    fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="quarry-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
