@@ -93,3 +93,64 @@ def test_order_day_matches_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, d string")
     got = [r.day for r in df.select("i", day_from_text("d").alias("day")).orderBy("i").collect()]
     assert got == [python_day(t) for t in texts]
+
+
+FIELD = st.one_of(
+    st.floats(-10, 10, allow_nan=False).map(lambda v: f"{v:.4f}"),
+    st.sampled_from(["", "NaN", "Infinity", "-Infinity", "Inf", "x1.5", " 2.5 ", "1e3", "abc",
+                     "Ok", "Fail", "ok", "Ok "]),
+)
+RECORDS = st.lists(FIELD, min_size=1, max_size=4).flatmap(
+    lambda fields: st.tuples(st.just(fields), st.lists(st.booleans(), min_size=len(fields),
+                                                       max_size=len(fields))))
+
+
+def python_record(fields: list[str]):
+    """The parsed record of one CSV line, or None when it is malformed."""
+    import re
+    number = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN|-?Infinity)\s*$"
+    if len(fields) != 3:
+        return None
+    a, b, label = fields
+    for f in (a, b):
+        if f != "" and not re.match(number, f):
+            return None
+    to_float = lambda f: None if f == "" else float(f.strip())
+    return (to_float(a), to_float(b), None if label == "" else label)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(RECORDS, min_size=1, max_size=25))
+def test_csv_validation_matches_python(spark, records):
+    from quarry.sources.csv import parse_csv_lines
+    lines = []
+    for fields, quoted in records:
+        lines.append(",".join(f'"{f}"' if q else f for f, q in zip(fields, quoted)))
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i long, line string")
+    got = {r.i: (r.a, r.b, r.LABEL) for r in
+           parse_csv_lines(df, "a DOUBLE, b DOUBLE, LABEL STRING", keep=["i"]).collect()}
+    for i, ((fields, _), line) in enumerate(zip(records, lines)):
+        want = None if line == "" else python_record(fields)
+        if want is None:
+            assert i not in got, (line, got.get(i))
+        else:
+            g = got[i]
+            same = [(x is None and y is None) or (x == y) or (x != x and y != y)
+                    for x, y in zip(g, want)]
+            assert all(same), (line, g, want)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 20000).map(lambda v: v / 1000)),
+                min_size=1, max_size=40))
+def test_rounded_mean_matches_decimal_arithmetic(spark, values):
+    from decimal import ROUND_HALF_UP, Decimal
+    from quarry.operators.aggregates import exact_mean_rounded
+    df = spark.createDataFrame([(v,) for v in values], "w double")
+    got = df.agg(exact_mean_rounded("w").alias("m")).first().m
+    present = [Decimal(str(v)) for v in values if v is not None]
+    if not present:
+        assert got is None
+    else:
+        want = (sum(present) / len(present)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert got == float(want)
