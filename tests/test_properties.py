@@ -154,3 +154,49 @@ def test_rounded_mean_matches_decimal_arithmetic(spark, values):
     else:
         want = (sum(present) / len(present)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert got == float(want)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.floats(-5, 5, allow_nan=False), st.floats(-50, 50, allow_nan=False)),
+                min_size=3, max_size=40, unique_by=lambda t: t[0]))
+def test_least_squares_matches_numpy(spark, points):
+    import numpy as np
+    import pytest
+    from quarry.operators.regression import fit_linear
+    xs = np.array([p[0] for p in points])
+    if np.ptp(xs) < 1e-3:
+        return
+    ys = np.array([p[1] for p in points])
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in points], "X double, label double")
+    fit = fit_linear(df, ["X"], "label")
+    slope, intercept = np.polyfit(xs, ys, 1)
+    assert fit.coefficients[0] == pytest.approx(slope, rel=1e-6, abs=1e-6)
+    assert fit.intercept == pytest.approx(intercept, rel=1e-6, abs=1e-6)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 12), st.integers(1, 5), st.integers(-3, 9),
+                          st.sampled_from([1.0, 2.5, 10.0, 0.01])), min_size=1, max_size=40),
+       st.integers(1, 6))
+def test_best_days_match_python_ranking(spark, lines, n):
+    from datetime import date
+    from decimal import Decimal
+    from quarry.plans import retail
+    from quarry.sources.schemas import RETAIL_SCHEMA
+    fields = [f.split()[0] for f in RETAIL_SCHEMA.split(", ")]
+    rows = []
+    for i, (month, day, qty, price) in enumerate(lines):
+        rec = dict.fromkeys(fields)
+        rec.update(ordernumber=i, orderlinenumber=1, orderdate=f"{month}/{day}/2021 0:00",
+                   quantityordered=qty, priceeach=price, status="s", customername="c",
+                   productcode="p", source_file="f")
+        rows.append(tuple(rec.values()))
+    df = spark.createDataFrame(rows, RETAIL_SCHEMA)
+    totals = {}
+    for month, day, qty, price in lines:
+        key = date(2021, month, day)
+        totals[key] = totals.get(key, Decimal(0)) + qty * Decimal(str(price))
+    want = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+    got = retail.best_days(df, n).orderBy("rank").collect()
+    assert [(r.rank, r.order_day, r.revenue) for r in got] == \
+        [(i + 1, d, float(v)) for i, (d, v) in enumerate(want)]
