@@ -168,3 +168,20 @@ def test_mean_with_infinite_measures(spark):
     got = {r.g: r.m for r in df.groupBy("g").agg(exact_mean_rounded("w").alias("m")).collect()}
     assert got["a"] == 1.5 and got["b"] == float("inf") and got["c"] != got["c"]
     assert got["d"] is None and got["e"] == 1.0
+
+
+def test_report_export_refuses_an_existing_folder(spark, scratch):
+    import os
+    path = os.path.join(scratch, "report")
+    report = weather.yearly_report(_weather(spark))
+    weather.export_report(report, path)
+    before = sorted(os.listdir(path))
+    with pytest.raises(Exception):
+        weather.export_report(report, path)
+    assert sorted(os.listdir(path)) == before
+    back = sorted(map(tuple, weather.read_report(spark, path).collect()), key=str)
+    assert back == sorted(map(tuple, report.collect()), key=str)
+    # No header line: every line of the part files is a data row.
+    lines = [line for name in before if name.startswith("part-")
+             for line in open(os.path.join(path, name))]
+    assert len(lines) == len(back) and not any(line.startswith("year") for line in lines)
