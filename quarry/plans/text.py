@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import (
+    count_ascii_digits,
+    has_unicode_digit,
+    non_space_length,
+    space_tokens,
+    token_count,
+)
 from quarry.operators.ranking import top_n
 from quarry.operators.text import (
     approx_vocabulary,
@@ -53,29 +60,43 @@ def five_letter_words(lines: DataFrame) -> DataFrame:
 def text_report(lines: DataFrame) -> DataFrame:
     """Corpus totals plus the five-letter-word count and most frequent such word.
 
-    Two aggregates (line statistics, and word counts then their summary)
-    each give one row; the rows are stacked and folded into one without a
-    join.
+    One scan and one shuffle: every line becomes a row of its own statistics
+    (under a null word) followed by one row per five-letter word it holds;
+    a single aggregate keyed by word sums both kinds (partial sums inside
+    each task first, so the null-word row of every line costs one row per
+    task), and a final fold over the per-word rows gives the report.
     """
-    stats = corpus_stats(lines, "line")
-    counts = five_letter_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("c"))
-    words = counts.agg(
-        F.sum("c").alias("n_five_letter"),
+    c = F.col("line")
+    stat_cols = ["n_lines", "n_words", "n_chars", "n_non_space", "n_digits",
+                 "n_lines_with_digit"]
+    line_stats = [F.lit(1).cast("bigint"), token_count(c).cast("bigint"),
+                  F.length(c).cast("bigint"), non_space_length(c).cast("bigint"),
+                  count_ascii_digits(c).cast("bigint"),
+                  F.when(has_unicode_digit(c), 1).otherwise(0).cast("bigint")]
+    zero = F.lit(0).cast("bigint")
+
+    def item(word, stats, n):
+        return F.struct(word.alias("word"), *[v.alias(k) for k, v in zip(stat_cols, stats)],
+                        n.alias("n"))
+
+    stats_item = item(F.lit(None).cast("string"), line_stats, zero)
+    words = F.filter(space_tokens(c), lambda w: (F.length(w) == FIVE) & ~w.isin(list(EXCLUDED)))
+    word_items = F.transform(words, lambda w: item(w, [zero] * len(stat_cols),
+                                                   F.lit(1).cast("bigint")))
+    rows = lines.where(c.isNotNull()).select(
+        F.explode(F.concat(F.array(stats_item), word_items)).alias("r")).select("r.*")
+    per_word = rows.groupBy("word").agg(*[F.sum(k).alias(k) for k in [*stat_cols, "n"]])
+    is_word = F.col("word").isNotNull()
+    return per_word.agg(
+        *[F.coalesce(F.sum(F.when(~is_word, F.col(k))), F.lit(0)).cast("bigint").alias(k)
+          for k in stat_cols],
+        F.coalesce(F.sum(F.when(is_word, F.col("n"))), F.lit(0)).cast("bigint")
+         .alias("n_five_letter"),
         # Highest count first, then the smallest word by code point.
-        F.min_by("word", F.struct((-F.col("c")).alias("neg"), F.col("word"))).alias("top_word"),
-        F.max("c").alias("top_word_count"),
-    )
-    stat_cols = ["n_lines", "n_words", "n_chars", "n_non_space", "n_digits", "n_lines_with_digit"]
-    word_cols = {"n_five_letter": "bigint", "top_word": "string", "top_word_count": "bigint"}
-    left = stats.select(*stat_cols, *[F.lit(None).cast(t).alias(c) for c, t in word_cols.items()])
-    right = words.select(*[F.lit(None).cast("bigint").alias(c) for c in stat_cols],
-                         *[F.col(c).cast(t).alias(c) for c, t in word_cols.items()])
-    both = left.unionByName(right)
-    return both.agg(
-        *[F.max(c).alias(c) for c in stat_cols],
-        F.coalesce(F.max("n_five_letter"), F.lit(0)).cast("bigint").alias("n_five_letter"),
-        F.max("top_word").alias("top_word"),
-        F.max("top_word_count").alias("top_word_count"),
+        F.min_by(F.when(is_word, F.col("word")),
+                 F.when(is_word, F.struct((-F.col("n")).alias("neg"), F.col("word"))))
+         .alias("top_word"),
+        F.max(F.when(is_word, F.col("n"))).cast("bigint").alias("top_word_count"),
     )
 
 

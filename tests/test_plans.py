@@ -90,3 +90,8 @@ def test_skewed_day_gives_one_row_per_task(spark):
     rows = {str(r.order_day): r.revenue for r in days.collect()}
     assert rows["2023-11-24"] == 10000 * 2.5
     assert sum(rows.values()) == 30000 * 2.5
+
+
+def test_articles_report_scans_once(spark, small_dir):
+    plan = _plan(text.articles_text_report(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1
