@@ -27,6 +27,7 @@ from quarry.plans.points import (
     validate_point_lines,
 )
 
+# Number of clusters of the centre, assignment and single-silhouette jobs.
 K = 5
 
 

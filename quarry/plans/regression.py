@@ -10,8 +10,10 @@ from quarry.session import work_dir
 from quarry.sources.csv import write_csv
 from quarry.sources.tables import read_table
 
+# Train/test weights and the seed of the keyed split.
 WEIGHTS = (0.7, 0.3)
 SEED = 1
+# X values the fitted line is asked to predict.
 PREDICT_AT = (-0.5, 3.14, 7.5)
 
 

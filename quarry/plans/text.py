@@ -30,8 +30,10 @@ from quarry.operators.text import (
 )
 from quarry.sources.tables import read_table
 
+# Path prefixes of the two kinds of files in the corpus.
 ARTICLES = "articles/"
 LYRICS = "lyrics/"
+# Word length of the five-letter-word statistics, and the exact word they leave out.
 FIVE = 5
 EXCLUDED = ("DisCo",)
 
