@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.scratch import written
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -73,7 +75,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most: int =
     parts = pages.select("page_id", url.alias("url"), host(url).alias("host"), path(url).alias("path"))
     parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)) \
         .withColumn("suffix", F.substring_index("host", ".", -1))
-    suffixes = parts.groupBy("suffix").agg(F.count(F.lit(1)).alias("suffix_pages"))
+    # Written, the counts have a known size: Spark broadcasts them if they are small.
+    suffixes = written(parts.groupBy("suffix").agg(F.count(F.lit(1)).alias("suffix_pages")), "suffixes")
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
     known = parts.join(suffixes, "suffix").withColumns(features | {"suffix_length": F.length("suffix")})
     inputs = VectorAssembler(inputCols=[*features, "suffix_length", "suffix_pages"], outputCol="features")
