@@ -89,7 +89,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most: int =
         share = int(1_000_000 * min(1.0, most / sum(counts.values())))
         sample = known.where(F.col("found").isNotNull() & (F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1_000_000)) < share))
         sample = inputs.transform(sample).select("features", (F.col("found.verdict") == "block").cast("double").alias("label"))
-        model = GBTClassifier(maxIter=trees, maxDepth=4, seed=seed).fit(sample)
+        model = GBTClassifier(maxIter=trees, maxDepth=4, seed=seed).fit(written(sample, "url-sample"))
         judged = model.transform(inputs.transform(known))
         verdict = F.when(vector_to_array("probability")[1] >= 0.5, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"),
