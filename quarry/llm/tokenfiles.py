@@ -31,28 +31,33 @@ BLOCK_IDS = 1 << 20
 LONGEST = 20
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``, each document's ids with the end id, as little-endian 32-bit integers."""
-    end = np.array([end_id], "<u4").tobytes()
+def narrowest(tokenizer: str, end_id: int) -> str:
+    """The little-endian integer type that holds every id of a vocabulary."""
+    return "<u2" if max(encoder(tokenizer).full.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id`` and ``ids``, each document's ids with the end id, as integers of the type ``kind``."""
+    end = np.array([end_id], kind).tobytes()
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         own = encoder(tokenizer)
         sizes = texts.cast(pa.large_binary()).fill_null(b"")
         sizes = np.diff(np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:][:len(sizes) + 1])
-        return pa.array([ids + end for run in runs(sizes, 1 << 22)
+        return pa.array([np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for run in runs(sizes, 1 << 22)
                          for ids in own.encode(texts[run.start:run.stop].to_pylist())], pa.binary())
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), encoded("text").alias("ids"))
 
 
-def id_counts(ids: DataFrame) -> dict[int, int]:
+def id_counts(ids: DataFrame, kind: str) -> dict[int, int]:
     """How often every id occurs; one row per id and task is shuffled."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
             for run in runs(np.full(len(batch), 1), 512):
-                some = np.frombuffer(b"".join(batch["ids"][run.start:run.stop].to_pylist()), "<u4")
+                some = np.frombuffer(b"".join(batch["ids"][run.start:run.stop].to_pylist()), kind)
                 found = np.bincount(some)
                 if len(found) > len(total):
                     found[:len(total)] += total
@@ -66,14 +71,14 @@ def id_counts(ids: DataFrame) -> dict[int, int]:
     return dict(map(tuple, counted.collect()))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], code: Code) -> Iterator[pa.RecordBatch]:
-    part, before = TaskContext.get().partitionId(), 0
+def _blocks(batches: Iterator[pa.RecordBatch], code: Code, kind: str) -> Iterator[pa.RecordBatch]:
+    part, before, width = TaskContext.get().partitionId(), 0, np.dtype(kind).itemsize
 
     def block(docs: list, ids: list[bytes]) -> pa.RecordBatch:
         nonlocal before
-        symbols = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
+        symbols = np.frombuffer(b"".join(ids), kind).astype(np.int64)
         bits, places = code.encode(symbols)
-        row = {"part": part, "before": before, "doc_ids": docs, "lengths": [len(x) // 4 for x in ids],
+        row = {"part": part, "before": before, "doc_ids": docs, "lengths": [len(x) // width for x in ids],
                "places": places.tolist(), "bits": bits}
         before += len(symbols)
         return pa.RecordBatch.from_pylist([row], schema=pa.schema([
@@ -85,7 +90,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], code: Code) -> Iterator[pa.Record
         for doc, some in zip(batch["doc_id"], batch["ids"]):
             docs.append(doc.as_py())
             ids.append(some.as_py())
-            size += len(ids[-1]) // 4
+            size += len(ids[-1]) // width
             if size >= BLOCK_IDS:
                 yield block(docs, ids)
                 docs, ids, size = [], [], 0
@@ -103,14 +108,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     null ``doc_id`` comes first; rows that share one keep their own entries.
     """
     spark = docs.sparkSession
-    ids = written(token_ids(docs, tokenizer, end_id), "token-ids")
-    counts = id_counts(ids)
+    kind = narrowest(tokenizer, end_id)
+    ids = written(token_ids(docs, tokenizer, end_id, kind), "token-ids")
+    counts = id_counts(ids, kind)
     weights = np.zeros(max(counts, default=0) + 1, np.int64)
     weights[list(counts)] = list(counts.values())
     lengths = code_lengths(weights, LONGEST)
     code = Code(lengths)
     (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(lambda batches: _blocks(batches, code), BLOCKS)
+     .mapInArrow(lambda batches: _blocks(batches, code, kind), BLOCKS)
      .write.option("compression", "none").parquet(f"{path}/blocks"))
     sizes = (spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
              .groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))
