@@ -66,7 +66,7 @@ def _bucket(x: np.ndarray) -> np.ndarray:
 
 class LanguageModel:
     def __init__(self, languages: list[str], inverse_frequency: np.ndarray):
-        self.languages, self.idf = languages, inverse_frequency
+        self.languages, self.idf = languages, inverse_frequency.astype(np.float32)
         self.weights = np.zeros((BUCKETS, len(languages)))
         self.temperature = 1.0
 
@@ -120,7 +120,7 @@ def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return out[:-1], int(out[-1])
 
 
-def train_language(docs: DataFrame, most: int = 1500) -> LanguageModel | None:
+def train_language(docs: DataFrame, most: int = 1000) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of the documents that are not held out.
 
     Bucket frequencies are counted over all of these documents; the weights are
@@ -154,8 +154,10 @@ def train_language(docs: DataFrame, most: int = 1500) -> LanguageModel | None:
     for i, (_, _, data) in enumerate(rows):
         used, found = np.frombuffer(data, "<u4").reshape(2, -1)
         dense[i, used] = found
-    x, y = model.tfidf(dense), np.array([languages.index(r[1]) for r in rows], np.int64)
-    spare = np.arange(len(rows)) % 5 == 4
+    y = np.array([languages.index(r[1]) for r in rows], np.int64)
+    del rows
+    x, spare = model.tfidf(dense), np.arange(len(y)) % 5 == 4
+    del dense
     model.fit(x[~spare], y[~spare])
     model.calibrate(x[spare], y[spare])
     return model
