@@ -39,7 +39,7 @@ def gram_counts(texts: list[str | None]) -> np.ndarray:
     letters, out = _letters(), np.zeros((len(texts), BUCKETS))
     cut = [(row, text[at:at + PIECE + 2]) for row, text in enumerate(f"{t or ''}  ".lower() for t in texts)
            for at in range(0, max(1, len(text) - 2), PIECE)]
-    for run in runs(np.array([len(piece) for _, piece in cut]), 2 * PIECE):
+    for run in runs(np.array([len(piece) for _, piece in cut]), PIECE):
         some = cut[run]
         code = np.frombuffer("".join(piece for _, piece in some).encode("utf-32-le"), np.uint32)
         size = np.array([len(piece) for _, piece in some])

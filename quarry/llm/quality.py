@@ -36,7 +36,7 @@ def passage_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     start = np.repeat(bounds[:-1], count) + number * np.repeat(step, count)
     length = np.minimum(np.repeat(step, count), np.repeat(bounds[1:], count) - start)
     out = np.empty((len(length), FEATURES), np.float32)
-    for run in runs(length, 1 << 21):
+    for run in runs(length, 1 << 19):
         own, n = length[run], run.stop - run.start
         text = data[start[run.start]:start[run.start] + own.sum()].astype(np.int64)
         row = np.repeat(np.arange(n), own)

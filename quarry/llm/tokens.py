@@ -19,7 +19,7 @@ import numpy as np
 from quarry.llm.texts import pieces, runs
 
 # Remembered words and space-separated chunks per worker; a full memory is emptied.
-MOST_WORDS, MOST_CHUNKS = 700_000, 400_000
+MOST_WORDS, MOST_CHUNKS = 450_000, 150_000
 PIECE = 1 << 20
 
 # A word of letters whose lower case is one letter each, then ASCII punctuation
