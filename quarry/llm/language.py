@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.quality import in_learning_part
 from quarry.llm.texts import runs
+from quarry.llm.tokens import forget_words
 
 BUCKETS = 4096
 PIECE = 1 << 18
@@ -106,6 +107,7 @@ class LanguageModel:
 def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """In how many texts each bucket occurs, over all of them, and their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         found = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
             for run in runs(np.ones(len(batch)), 256):
@@ -170,6 +172,7 @@ def language(model: LanguageModel | None, text: Column) -> Column:
     """
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
+        forget_words()
         langs, scores = np.full(len(texts), NO_LANGUAGE, object), np.zeros(len(texts))
         for run in runs(np.ones(len(texts)), 256):
             counts = gram_counts(texts[run.start:run.stop].to_pylist())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import runs, utf8
+from quarry.llm.tokens import forget_words
 
 # Bytes of a passage; a text of more than MOST_PASSAGES has longer ones, so no text is cut short.
 PASSAGE, MOST_PASSAGES = 1024, 256
@@ -163,6 +164,7 @@ def quality_score(model: AttentionModel | float, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        forget_words()
         data, bounds = utf8(texts)
         out = np.empty(len(texts))
         for run in runs(np.diff(bounds) + PASSAGE, 1 << 22):

@@ -19,7 +19,7 @@ import numpy as np
 from quarry.llm.texts import pieces, runs
 
 # Remembered words and space-separated chunks per worker; a full memory is emptied.
-MOST_WORDS, MOST_CHUNKS = 450_000, 150_000
+MOST_WORDS, MOST_CHUNKS = 400_000, 100_000
 PIECE = 1 << 20
 
 # A word of letters whose lower case is one letter each, then ASCII punctuation
@@ -111,6 +111,11 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def forget_words() -> None:
+    """Free what earlier tasks left in this worker, for work that encodes nothing."""
+    encoder.cache_clear()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     import os
