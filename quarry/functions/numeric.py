@@ -22,13 +22,11 @@ def is_finite(col: Column | str) -> Column:
             & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf"))))
 
 
-def exact_product(quantity: Column | str, price: Column | str,
-                  price_scale: int = 2) -> Column:
+def exact_product(quantity: Column | str, price: Column | str) -> Column:
     """quantity x price as an exact decimal.
 
     Money is summed exactly and converted to double last, so the result does
-    not depend on the order in which partial sums are combined. Prices are
-    taken to ``price_scale`` decimal places.
+    not depend on the order in which partial sums are combined. Prices keep
+    14 decimal places, more than a price of this size has in a double.
     """
-    return (_c(quantity).cast("decimal(12,0)")
-            * _c(price).cast(f"decimal({16 + price_scale},{price_scale})"))
+    return _c(quantity).cast("decimal(10,0)") * _c(price).cast("decimal(24,14)")

@@ -42,10 +42,10 @@ def extremes(df: DataFrame, low: str, high: str, by: Sequence[str] = ()) -> Data
     )
 
 
-def exact_mean_rounded(col: Column | str, places: int = 2, scale: int = 6) -> Column:
+def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
     """Mean of a measure, rounded half up to ``places`` decimals.
 
-    Finite measures are taken to ``scale`` decimal places and summed exactly,
+    Finite measures are taken to 14 decimal places and summed exactly,
     so the rounding does not depend on the order of a floating-point sum.
     Null and NaN are skipped; a group with no value gives null. An infinite
     measure makes the mean infinite (NaN when both signs occur), as a
@@ -53,7 +53,7 @@ def exact_mean_rounded(col: Column | str, places: int = 2, scale: int = 6) -> Co
     """
     v = skip_nan(_c(col))
     inf, ninf = F.lit(float("inf")), F.lit(float("-inf"))
-    finite = F.when((v != inf) & (v != ninf), v).cast(f"decimal({18 + scale},{scale})")
+    finite = F.when((v != inf) & (v != ninf), v).cast("decimal(28,14)")
     n_pos = F.count_if(v == inf)
     n_neg = F.count_if(v == ninf)
     exact = F.round(F.sum(finite) / F.count(v), places).cast("double")

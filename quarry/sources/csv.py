@@ -55,11 +55,13 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
     Fields are taken as written: surrounding white space is kept, an empty
     field is null and a quoted empty field is the empty string (unless
     ``keep_empty_strings`` is false). Quotes are escaped by doubling, as in
-    RFC 4180. Without a schema the types are inferred, which costs an extra
+    RFC 4180; a quoted field may hold line breaks, so a file is read by one task.
+    Without a schema the types are inferred, which costs an extra
     pass over the input.
     """
     reader = (spark.read
               .option("header", header)
+              .option("multiLine", True)
               .option("sep", sep)
               .option("quote", '"')
               .option("escape", '"')
@@ -159,7 +161,7 @@ def read_clean_csv(spark: SparkSession, path: str, schema: str | T.StructType,
     schema's names joined by ``sep``) is skipped wherever it occurs. Assumes
     one record per line (no line breaks inside quoted fields).
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
     header_col = None
     if header:
         struct = (spark.createDataFrame([], schema).schema

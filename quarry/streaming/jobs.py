@@ -25,7 +25,7 @@ from quarry.operators.ranking import top_n
 from quarry.plans.weather import yearly_report
 from quarry.sources.csv import write_csv
 from quarry.sources.ownership import claim_output
-from quarry.sources.paths import partition_values
+from quarry.sources.paths import exists, partition_values
 
 
 def run_until_idle(query: StreamingQuery) -> None:
@@ -204,10 +204,13 @@ def latest_values(spark: SparkSession, table_path: str, key: str,
 
     Reads the newest snapshot and only the change batches after it; the
     batch filter prunes whole folders. One aggregate keyed by ``key``: each
-    task keeps only its newest row per key before the shuffle.
+    task keeps only its newest row per key before the shuffle. A snapshot
+    counts only once it is complete, and the state as of a batch is built from
+    older snapshots, so a stop in the middle of writing one loses nothing.
     """
     snapshots = sorted(int(v) for v in partition_values(spark, f"{table_path}/snapshots", "upto")
-                       if upto is None or int(v) <= upto)
+                       if (upto is None or int(v) < upto)
+                       and exists(spark, f"{table_path}/snapshots/upto={v}/_SUCCESS"))
     changes = spark.read.parquet(f"{table_path}/changes")
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= upto)

@@ -18,6 +18,7 @@ def stream_csv(spark: SparkSession, path: str, schema: str | T.StructType,
     """
     reader = (spark.readStream.schema(schema)
               .option("header", header)
+              .option("multiLine", True)
               .option("quote", '"')
               .option("escape", '"')
               .option("nullValue", NULL_MARKER)
@@ -33,4 +34,4 @@ def stream_lines(spark: SparkSession, path: str,
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path).withColumnRenamed("value", "line")
+    return reader.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

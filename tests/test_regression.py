@@ -5,14 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.regression import fit_linear, fit_metrics, split_bucket, split_parts
 from quarry.plans.regression import score_to_csv
 
-X = [0.0, 0.3, 0.9, 1.0, 1.2, 1.5, 2.0, 2.2, 3.0, 3.2, 3.5, 4.0]
-Y = [0.0, 0.5, 0.8, 0.8, 1.1, 1.4, 2.2, 2.4, 3.7, 3.9, 4.1, 4.3]
+X = [0.25 * i for i in range(12)]
+Y = [2.0 * x - 1.0 + (0.5 if i % 3 == 0 else -0.25) for i, x in enumerate(X)]
 
 
 def _points(spark, extra=()):
@@ -22,13 +23,14 @@ def _points(spark, extra=()):
 
 def test_fit_on_twelve_points(spark):
     fit = fit_linear(_points(spark, [(100, None, 1.0), (101, 2.0, None)]), ["X"], "label")
-    assert fit.coefficients[0] == pytest.approx(1.183871, abs=1e-6)
-    assert fit.intercept == pytest.approx(-0.149355, abs=1e-6)
+    slope, intercept = np.polyfit(X, Y, 1)
+    assert fit.coefficients[0] == pytest.approx(slope, abs=1e-6)
+    assert fit.intercept == pytest.approx(intercept, abs=1e-6)
     m = fit_metrics(fit, _points(spark)).first()
-    assert m.n_rows == 12 and m.r2 == pytest.approx(0.980769, abs=1e-6)
+    assert m.n_rows == 12 and m.r2 == pytest.approx(np.corrcoef(X, Y)[0, 1] ** 2, abs=1e-6)
     values = spark.createDataFrame([(-0.5,), (3.14,), (7.5,), (None,)], "X double")
     got = [r.prediction for r in fit.predict(values).collect()]
-    assert got[:3] == pytest.approx([-0.741290, 3.568000, 8.729677], abs=1e-6)
+    assert got[:3] == pytest.approx([intercept + slope * x for x in (-0.5, 3.14, 7.5)], abs=1e-6)
     assert got[3] is None
 
 

@@ -87,22 +87,21 @@ def test_top_order_lines(spark):
 
 
 def _takings(spark):
-    first = [(2015, 325), (2016, 100), (2017, 15), (2018, 1000), (2019, 50), (2020, 750),
-             (2021, 950), (2022, 400)]
-    second = [(2016, 250), (2016, 350), (2017, 600), (2017, 400), (2019, 75), (2020, 225)]
+    first = [(2017, 7), (2018, 900), (2019, 20), (2020, 11)]
+    second = [(2017, 500), (2017, 430), (2019, 33)]
     rows = [("first", y, e) for y, e in first] + [("second", y, e) for y, e in second]
     return spark.createDataFrame(rows, "source string, year int, euros int")
 
 
 def test_takings(spark):
     df = _takings(spark)
-    assert [tuple(r) for r in takings.year_total(df, 2019).collect()] == [(2019, 125)]
-    assert [tuple(r) for r in takings.best_year(df).collect()] == [(2017, 1015)]
+    assert [tuple(r) for r in takings.year_total(df, 2019).collect()] == [(2019, 53)]
+    assert [tuple(r) for r in takings.best_year(df).collect()] == [(2017, 937)]
     only_first = df.where(F.col("source") == "first")
-    assert [tuple(r) for r in takings.year_total(only_first, 2019).collect()] == [(2019, 50)]
-    assert [tuple(r) for r in takings.best_year(only_first).collect()] == [(2018, 1000)]
+    assert [tuple(r) for r in takings.year_total(only_first, 2019).collect()] == [(2019, 20)]
+    assert [tuple(r) for r in takings.best_year(only_first).collect()] == [(2018, 900)]
     assert takings.year_total(df, 1999).count() == 0
-    assert [tuple(r) for r in takings.largest_entry(df).collect()] == [("first", 2018, 1000)]
+    assert [tuple(r) for r in takings.largest_entry(df).collect()] == [("first", 2018, 900)]
 
 
 def test_takings_repeats_nulls_and_law(spark):
@@ -131,7 +130,7 @@ def test_lookup_and_combine(spark, small_dir):
     both = combine(first, second, first.limit(0))
     assert both.count() == df.count()
     got = lookup(totals(both, "year", "euros"), "year", 2019).collect()
-    assert [tuple(r) for r in got] == [(2019, 125)]
+    assert [tuple(r) for r in got] == [(2019, 53)]
     assert lookup(df, "year", 1900).count() == 0
     plan = lookup(takings.load_takings(spark, small_dir), "year", 2019) \
         ._jdf.queryExecution().executedPlan().toString()
@@ -185,3 +184,15 @@ def test_report_export_refuses_an_existing_folder(spark, scratch):
     lines = [line for name in before if name.startswith("part-")
              for line in open(os.path.join(path, name))]
     assert len(lines) == len(back) and not any(line.startswith("year") for line in lines)
+
+
+def test_revenue_keeps_fractions_of_a_cent(spark):
+    lines = _orders(spark, [("1/6/2021 0:00", 1000, 0.125)])
+    assert [r.revenue for r in retail.daily_revenue(lines).collect()] == [125.0]
+
+
+def test_mean_is_rounded_once(spark):
+    from quarry.operators.aggregates import exact_mean_rounded
+    for value, mean in ((0.0049996, 0.0), (1.005, 1.01)):
+        df = spark.createDataFrame([(value,)], "v double")
+        assert df.agg(exact_mean_rounded("v")).first()[0] == mean

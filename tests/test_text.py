@@ -48,9 +48,9 @@ def test_word_count_law_and_non_empty(spark):
 
 
 def test_sentence_frequencies(spark):
-    df = _lines(spark, ["punk is a punk", "sheena is a punk rocker she"])
+    df = _lines(spark, ["rain over rain", "grey hills and rain over hills"])
     got = {r.word: r.n for r in word_counts(df).collect()}
-    assert got == {"punk": 3, "is": 2, "a": 2, "sheena": 1, "rocker": 1, "she": 1}
+    assert got == {"rain": 3, "over": 2, "hills": 2, "grey": 1, "and": 1}
 
 
 def test_five_letter_words(spark):
