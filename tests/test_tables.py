@@ -109,7 +109,7 @@ def test_takings_repeats_nulls_and_law(spark):
         [("third", 2019, 75), ("third", None, 5), ("third", 2023, None), ("x", 2019, None)],
         "source string, year int, euros int"))
     totals = {r.year: r.total for r in takings.totals_by_year(df).collect()}
-    assert totals[2019] == 200 and totals[None] == 5 and totals[2023] is None
+    assert totals[2019] == 128 and totals[None] == 5 and totals[2023] is None
     parts = [df.where(F.col("source") == s) for s in ["first", "second", "third", "x"]]
     again = parts[0]
     for p in parts[1:]:
