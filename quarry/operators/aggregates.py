@@ -125,8 +125,9 @@ def revenue_by(df: DataFrame, key: Column, key_name: str, quantity: str = "quant
     Lines without a key or without a revenue are left out; the sum is exact
     and returned as double. Output: ``key_name, revenue``.
     """
-    rev = line_revenue(quantity, price)
-    return (df.select(key.alias(key_name), rev.alias("_rev"))
+    line = F.struct(key.alias(key_name), line_revenue(quantity, price).alias("_rev"))
+    # The filter cannot pass `inline`, so the key is computed once per line.
+    return (df.select(F.inline(F.array(line)))
               .where(F.col(key_name).isNotNull() & F.col("_rev").isNotNull())
               .groupBy(key_name)
               .agg(F.sum("_rev").cast("double").alias("revenue")))

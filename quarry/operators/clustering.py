@@ -20,6 +20,7 @@ and centres (k per column).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ from quarry.operators.features import MinMaxScaling, assemble, finite_rows, labe
 
 FEATURES = "features"
 CLUSTER = "cluster"
+LOG = logging.getLogger(__name__)
 
 
 def nearest_center(coords: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
@@ -59,6 +61,7 @@ class ClusterFit:
     scaled: DataFrame
     cost: float
     non_empty: int = 0
+    confirmed: bool = True  # a second start reached the same cost
 
     @property
     def cols(self) -> tuple[str, ...]:
@@ -98,18 +101,14 @@ def prepare(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()
     return scaling, vectors.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many partitions as there are task slots.
+def spread(df: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Spread rows evenly over the task slots, in as many turns as ``rows_per_task`` asks for.
 
-    Iterative fits pass over the cached table many times, so a table read
-    into fewer partitions than slots (one large file, say) would leave slots
-    idle on every pass. A table that already has enough partitions (the
-    normal case for a large input) is left as it is: no shuffle.
+    Iterative fits pass over the cached table many times. One shuffle before
+    them gives every pass equal tasks, however the source's files are cut.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(slots * (1 + df.count() // (slots * rows_per_task)))
 
 
 def fit_on(scaling: MinMaxScaling, vectors: DataFrame, k: int, seed: int = 1,
@@ -122,7 +121,8 @@ def fit_on(scaling: MinMaxScaling, vectors: DataFrame, k: int, seed: int = 1,
     with seeds ``seed``, ``seed + 1``, ... are run until the lowest cost seen
     has been reached by ``agree`` fits (costs within ``same_cost``,
     relative), or ``restarts`` fits have run; the lowest-cost fit wins, ties
-    to the smaller seed. Two starts rarely fall into the same poor optimum,
+    to the smaller seed, and its ``confirmed`` tells which of the two it was.
+    Two starts rarely fall into the same poor optimum,
     so on data with clear clusters this usually stops after two fits.
 
     A zero tolerance lets Lloyd's iterations run until the assignment stops
@@ -151,7 +151,7 @@ def fit_on(scaling: MinMaxScaling, vectors: DataFrame, k: int, seed: int = 1,
     cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
     centers = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
     non_empty = sum(1 for size in model.summary.clusterSizes if size > 0)
-    return ClusterFit(scaling, centers, vectors, cost, non_empty)
+    return ClusterFit(scaling, centers, vectors, cost, non_empty, confirmed(fits))
 
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1,
@@ -159,15 +159,19 @@ def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1,
     """Clean, scale and cluster ``cols`` into ``k`` groups.
 
     Raises ``ValueError`` for ``k < 2`` or when no row is left after cleaning.
+    Logs a warning if no second start confirmed the best fit.
     Call :meth:`ClusterFit.release` when done with the result.
     """
     _validate(k)
     scaling, vectors = prepare(df, cols, keep)
     try:
-        return fit_on(scaling, vectors, k, seed, max_iter, restarts)
+        fit = fit_on(scaling, vectors, k, seed, max_iter, restarts)
     except Exception:
         vectors.unpersist()
         raise
+    if not fit.confirmed:
+        LOG.warning("k-means with k = %d: none of %d starts confirmed the lowest cost %g", k, restarts, fit.cost)
+    return fit
 
 
 def center_means(assigned: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
@@ -262,14 +266,14 @@ def silhouette(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1) -> Dat
 
 def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
                      seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
-                     concurrent_fits: int = 6, restarts: int = 3) -> DataFrame:
+                     concurrent_fits: int = 6) -> DataFrame:
     """Silhouette for every k from ``low`` to ``high`` inclusive: ``k, silhouette``.
 
     Scaling is fitted once and the scaled vectors are cached once for all
     fits. A sweep compares many k, so each fit uses MLlib's usual stopping
     rule (20 iterations or centres moving less than ``tol``) rather than
-    iterating to a fixed point; fits of one k restart as in :func:`fit_on`
-    (at most ``restarts`` times). Up to ``concurrent_fits`` values of k are
+    iterating to a fixed point. Every k has two starts, and a third only if
+    its cost is not below that of k - 1, which a good fit always is. Up to ``concurrent_fits`` values of k are
     fitted at the same time: each k-means pass is a short job, and running
     several side by side keeps the task slots busy between passes. Every fit
     is seeded, so the scores do not depend on this.
@@ -278,15 +282,17 @@ def silhouette_sweep(df: DataFrame, cols: Sequence[str], low: int, high: int,
         raise ValueError(f"need 2 <= low <= high, got low={low}, high={high}")
     scaling, vectors = prepare(df, cols)
 
-    def score(k: int) -> tuple[int, float | None]:
-        fit = fit_on(scaling, vectors, k, seed, max_iter=max_iter, tol=tol,
-                     restarts=restarts, same_cost=1e-4)
-        return k, silhouette_of(fit)
+    def fit(k: int, first: int = seed, starts: int = 2) -> ClusterFit:
+        return fit_on(scaling, vectors, k, first, max_iter=max_iter, tol=tol, restarts=starts)
 
     try:
         vectors.count()
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            rows = list(pool.map(score, range(low, high + 1)))
+            fits = list(pool.map(fit, range(low, high + 1)))
+            for i in range(1, len(fits)):
+                if fits[i].cost >= fits[i - 1].cost:
+                    fits[i] = min(fits[i], fit(low + i, seed + 2, 1), key=lambda f: f.cost)
+            rows = list(zip(range(low, high + 1), pool.map(silhouette_of, fits)))
     finally:
         vectors.unpersist()
     return df.sparkSession.createDataFrame(rows, "k int, silhouette double")

@@ -140,7 +140,8 @@ WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL
   AND (isfinite(a) OR isinf(a)) AND (isfinite(b) OR isinf(b)) AND (isfinite(c) OR isinf(c))
 """
 
-# Fields: split at commas, strip one pair of surrounding double quotes.
+# Fields: split at commas, strip one pair of surrounding double quotes. Quoted commas, hexadecimal
+# numbers and type letters are left out here; tests on single lines cover them.
 CSV_VALIDATE_SQL = r"""
 WITH f AS (
   SELECT file_name, line_no, string_split(line, ',') AS parts
@@ -158,6 +159,6 @@ SELECT file_name, line_no,
        NULLIF(fl, '') AS LABEL
 FROM g
 WHERE n = 3
-  AND (fa = '' OR regexp_matches(fa, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN|-?Infinity)\s*$'))
-  AND (fb = '' OR regexp_matches(fb, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN|-?Infinity)\s*$'))
+  AND (fa = '' OR regexp_matches(fa, '^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$|^-?Inf$'))
+  AND (fb = '' OR regexp_matches(fb, '^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$|^-?Inf$'))
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.regression import LinearFit, fit_linear, fit_metrics, split_parts
+from quarry.operators.tabular import combine
 from quarry.session import work_dir
 from quarry.sources.csv import write_csv
 from quarry.sources.tables import read_table
@@ -80,6 +81,15 @@ def regression_predict_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.predict(values)
 
 
+def regression_predict_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the X values of both tables, samples and inputs, in one table naming each row's source."""
+    samples = load_samples(spark, data_dir)
+    inputs = read_table(spark, data_dir, "score_inputs", ["input_id", "X"])
+    values = combine(samples.select(F.lit("samples").alias("source"), F.col("sample_id").alias("id"), "X"),
+                     inputs.select(F.lit("inputs").alias("source"), F.col("input_id").alias("id"), "X"))
+    return fit_line(samples).predict(values).select("source", "id", "X", "prediction")
+
+
 def regression_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, R^2 and RMSE on the training part."""
     samples = load_samples(spark, data_dir)
@@ -135,6 +145,13 @@ WITH m AS ({_LINE_SQL})
 SELECT sample_id, X, label, (SELECT intercept FROM m) + (SELECT slope FROM m) * X AS prediction FROM regression_points
 """
 
+PREDICT_COMBINED_SQL = f"""
+WITH m AS ({_LINE_SQL}),
+v AS (SELECT 'samples' AS source, sample_id AS id, X FROM regression_points
+      UNION ALL SELECT 'inputs', input_id, X FROM score_inputs)
+SELECT source, id, X, (SELECT intercept FROM m) + (SELECT slope FROM m) * X AS prediction FROM v
+"""
+
 PREDICT_VALUES_SQL = f"""
 WITH m AS ({_LINE_SQL})
 SELECT v.X, (SELECT intercept FROM m) + (SELECT slope FROM m) * v.X AS prediction

@@ -31,9 +31,14 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # does not occur in text keeps '' as an empty string and ',,' as null.
 NULL_MARKER = "\u0000"
 
-# A number field: an optional sign and a decimal number, or NaN / Infinity /
-# -Infinity, optionally padded with white space. An empty field is null.
-NUMBER_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN|-?Infinity)\s*$"
+# A number field, as the JVM reads it: an optional sign, then a decimal number (perhaps
+# with an exponent), a hexadecimal one (0x1p3), either perhaps with a type letter at its
+# end, NaN or Infinity; white space may surround it. The short Inf has neither plus nor
+# white space. An empty field is null.
+NUMBER_PATTERN = (r"^\s*[+-]?(NaN|Infinity"
+                  r"|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+                  r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[dDfF]?)\s*$"
+                  r"|^-?Inf$")
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 _CORRUPT = "_corrupt_record"
@@ -131,7 +136,8 @@ def parse_csv_lines(lines: DataFrame, schema: str | T.StructType, line_col: str
     """
     struct = (lines.sparkSession.createDataFrame([], schema).schema
               if isinstance(schema, str) else schema)
-    text_schema = ", ".join(f"`{f.name}` STRING" for f in struct.fields) + f", {_CORRUPT} STRING"
+    raw = [f"_field_{i}" for i in range(len(struct.fields))]
+    text_schema = ", ".join(f"{name} STRING" for name in raw) + f", {_CORRUPT} STRING"
     parsed = F.from_csv(
         F.col(line_col), text_schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "sep": sep,
@@ -140,14 +146,15 @@ def parse_csv_lines(lines: DataFrame, schema: str | T.StructType, line_col: str
     df = lines.where(F.col(line_col) != "")
     if header_col is not None:
         df = df.where(~F.coalesce(F.col(header_col), F.lit(False)))
-    df = df.select(*keep, parsed.alias("_rec"))
-    ok = F.col(f"_rec.{_CORRUPT}").isNull()
-    for field in struct.fields:
-        ok = ok & _valid_field(F.col(f"_rec.`{field.name}`"), field.dataType)
-    out = [F.col(f"_rec.`{f.name}`").try_cast(f.dataType).alias(f.name)
+    # The filter below cannot pass `inline`, so a line is parsed once, not once for every check.
+    df = df.select(*keep, F.inline(F.array(parsed)))
+    ok = F.col(_CORRUPT).isNull()
+    for name, field in zip(raw, struct.fields):
+        ok = ok & _valid_field(F.col(name), field.dataType)
+    out = [F.col(name).try_cast(f.dataType).alias(f.name)
            if not isinstance(f.dataType, T.StringType)
-           else F.col(f"_rec.`{f.name}`").alias(f.name)
-           for f in struct.fields]
+           else F.col(name).alias(f.name)
+           for name, f in zip(raw, struct.fields)]
     return df.where(ok).select(*keep, *out)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.clustering import (
     assignments,
@@ -13,6 +14,7 @@ from quarry.operators.clustering import (
     scaled_centers,
     silhouette,
     silhouette_sweep,
+    spread,
 )
 
 # Planted centres and labels (the labels are made up for the test).
@@ -129,3 +131,18 @@ def test_single_point_set_has_no_silhouette(spark):
     assert silhouette(df, ["a", "b"], 2).first().silhouette is None
     rows = cluster_centers(df, ["a", "b"], 3).collect()
     assert [(r.a, r.b) for r in rows] == [(1.0, 2.0)]
+
+
+def test_a_fit_tells_whether_it_was_confirmed(spark, caplog):
+    df = spark.createDataFrame([(float(x), float(x % 7)) for x in range(60)], "a double, b double")
+    assert fit_kmeans(df, ["a", "b"], 2).confirmed and not caplog.records
+    assert not fit_kmeans(df, ["a", "b"], 2, restarts=1).confirmed
+    assert "none of 1 starts confirmed" in caplog.text
+
+
+@pytest.mark.parametrize("parts", [1, 3, 40])
+def test_rows_are_spread_evenly_however_they_come(spark, parts):
+    spread_rows = spread(spark.range(1000).repartition(parts), rows_per_task=50)
+    sizes = [r["count"] for r in spread_rows.groupBy(F.spark_partition_id()).count().collect()]
+    slots = spark.sparkContext.defaultParallelism
+    assert len(sizes) == slots * (1 + 1000 // (slots * 50)) and max(sizes) <= 50 + parts

@@ -29,8 +29,14 @@ DIRTY = [
     ("", "drop", None, None),
     ("1;2;Ok", "drop", None, None),
     ("a,b,LABEL", "drop", None, None),
-    ("0x1p3,2,Ok", "drop", None, None),
-    ("0.9,Inf,Ok", "drop", None, None),
+    ("0x1p3,-1.5e-3,Ok", 8.0, -0.0015, "Ok"),
+    ("0.9,-Inf,Ok", 0.9, float("-inf"), "Ok"),
+    (".5d,2F,Ok", 0.5, 2.0, "Ok"),
+    ("+Infinity,1,Ok", float("inf"), 1.0, "Ok"),
+    ('3,4,"x,y"', 3.0, 4.0, "x,y"),
+    (" Inf,1,Ok", "drop", None, None),
+    ("+Inf,1,Ok", "drop", None, None),
+    ("1e,1,Ok", "drop", None, None),
 ]
 
 
@@ -52,7 +58,7 @@ def test_parse_csv_lines_drops_malformed(spark):
 def test_parse_is_independent_of_projection(spark):
     df = spark.createDataFrame([(line,) for line, *_ in DIRTY[1:]], "line string")
     parsed = parse_csv_lines(df, "a DOUBLE, b DOUBLE, LABEL STRING")
-    assert parsed.count() == parsed.select("a").count() == len(parsed.collect()) == 9
+    assert parsed.count() == parsed.select("a").count() == len(parsed.collect()) == 14
 
 
 def test_round_trip_keeps_nulls_empty_strings_spaces_and_microseconds(spark, scratch):
@@ -109,7 +115,7 @@ def test_read_clean_csv_from_files(spark, scratch):
     with open(path, "w") as f:
         f.write("\n".join(line for line, *_ in DIRTY) + "\n")
     df = read_clean_csv(spark, path, "a DOUBLE, b DOUBLE, LABEL STRING")
-    assert df.count() == df.select("b").count() == 9
+    assert df.count() == df.select("b").count() == 14
     assert df.where("LABEL = 'ok'").count() == 1
 
 

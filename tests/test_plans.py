@@ -95,3 +95,12 @@ def test_skewed_day_gives_one_row_per_task(spark):
 def test_articles_report_scans_once(spark, small_dir):
     plan = _plan(text.articles_text_report(spark, small_dir))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_a_line_is_parsed_once(spark, small_dir):
+    assert _plan(points.points_csv_validate(spark, small_dir)).count("from_csv(") == 1
+
+
+def test_an_order_date_is_parsed_once(spark, small_dir):
+    plan = _plan(retail.retail_daily_revenue(spark, small_dir))
+    assert plan.count("gettimestamp(") == 1

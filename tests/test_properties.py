@@ -108,7 +108,7 @@ RECORDS = st.lists(FIELD, min_size=1, max_size=4).flatmap(
 def python_record(fields: list[str]):
     """The parsed record of one CSV line, or None when it is malformed."""
     import re
-    number = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN|-?Infinity)\s*$"
+    number = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[0-9]+)?|NaN|Infinity)\s*$|^-?Inf$"
     if len(fields) != 3:
         return None
     a, b, label = fields
