@@ -183,4 +183,5 @@ def language(model: LanguageModel | None, text: Column) -> Column:
                 scores[some] = p.max(axis=1)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], names=["lang", "score"])
 
-    return predict(text)
+    # So marked, it is not evaluated again for every filter on its result.
+    return predict.asNondeterministic()(text)
