@@ -157,3 +157,12 @@ def test_classifiers_on_held_out_documents(spark, mid_dir, docs):
     odd = docs.select("doc_id", language(languages, F.col("text"))["lang"].alias("l"), quality_score(quality, F.col("text")).alias("s"))
     assert {r.l for r in odd.where("doc_id in (0, 1, 2, 6)").collect()} == {"und"} and odd.where("s between 0 and 1").count() == len(TEXTS)
     assert train_language(docs.limit(0)) is None and train_quality(docs, labels.limit(0)) == 1.0
+
+
+def test_a_filter_on_the_language_does_not_predict_it_again(spark):
+    from pyspark.sql import functions as F
+    from quarry.llm.language import language
+    texts = spark.createDataFrame([("one",), (None,)], "text string")
+    found = texts.select(language(None, F.col("text")).alias("found")).where("found.lang = 'und'").select("found.score")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.score for r in found.collect()] == [0, 0]
