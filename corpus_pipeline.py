@@ -24,7 +24,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely bad than good."""
+    """Drop documents that are more likely bad than good.
+
+    A null text is judged as an empty one. Without labels of both kinds nothing
+    can be learnt, and all documents share the verdict of the one kind (good, if none).
+    """
     model = train_quality(docs, read_table(spark, data_dir, "labels"))
     return docs.select(*COLUMNS).where(quality_score(model, F.col("text")) >= 0.5)
 
@@ -45,19 +49,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of every component of near-duplicates."""
+    """Keep one document, that with the least id, of every component of near-duplicates.
+
+    A repeated row, equal in id and text, stays once. Rows without an id cannot
+    stand for a component, so they go.
+    """
     kept = near_duplicates(docs, shingle=3, budget=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
+    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents until the sources reach their target weights."""
+    """Repeat documents until the sources reach their target weights.
+
+    Documents without a source form a source of their own, the last one.
+    """
     taken = mixed(docs.select(*COLUMNS)).where("copies > 0")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 2048."""
+    """Pack the token ids of all documents into sequences of 2048; a null text has the end id alone."""
     return pack_documents(docs, tokenizer_file(VOCABULARY))
 
 
