@@ -13,7 +13,7 @@ from quarry.llm.language import language, train_language
 from quarry.llm.mixing import mixed
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
-from quarry.llm.quality import quality_score, train_quality
+from quarry.llm.quality import AttentionModel, quality_score, train_quality
 from quarry.llm.sharding import hilbert_index, hilbert_shards
 from quarry.llm.simhash import link_subtrees, near_duplicates
 from quarry.llm.tokenfiles import read_tokens, write_tokens
@@ -159,6 +159,16 @@ def test_classifiers_on_held_out_documents(spark, mid_dir, docs):
     assert train_language(docs.limit(0)) is None and train_quality(docs, labels.limit(0)) == 1.0
 
 
+def test_a_bad_passage_counts_alike_in_texts_of_any_length(spark):
+    # Made-up passages of 1,024 bytes: nine clean ones, then one of noise.
+    text = "the house is big" * 64 * 9 + "@#0x~|%^" * 128
+    model = AttentionModel()
+    model.p["score"] += np.linspace(-3, 3, 24)
+    texts = spark.createDataFrame([(text * n,) for n in (1, 20, 300)], "text string")
+    short, *longer = (r[0] for r in texts.select(quality_score(model, F.col("text"))).collect())
+    assert longer == pytest.approx([short] * 2)
+
+
 def test_a_filter_on_the_language_does_not_predict_it_again(spark):
     from pyspark.sql import functions as F
     from quarry.llm.language import language
