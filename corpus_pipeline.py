@@ -16,7 +16,7 @@ from quarry.llm.packing import pack_documents
 from quarry.llm.quality import quality_score, train_quality
 from quarry.llm.queries import VOCABULARY
 from quarry.llm.scratch import written
-from quarry.llm.simhash import near_duplicates
+from quarry.llm.simhash import without_near_duplicates
 from quarry.llm.tokens import tokenizer_file
 from quarry.sources.tables import read_table
 
@@ -51,11 +51,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of every component of near-duplicates.
 
-    A repeated row, equal in id and text, stays once. Rows without an id cannot
-    stand for a component, so they go.
+    A repeated row, equal in id and text, stays once. A row without an id stays
+    only where no row of its component has one.
     """
-    kept = near_duplicates(docs, shingle=3, budget=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_near_duplicates(docs.select(*COLUMNS), shingle=3, budget=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

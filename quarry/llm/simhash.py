@@ -210,20 +210,40 @@ def linked_prints(prints: DataFrame, budget: int) -> DataFrame:
             .groupBy("pair").applyInPandas(link, "a long, b long"))
 
 
+def _components(docs: DataFrame, shingle: int, budget: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and the component of every distinct fingerprint.
+
+    Components are numbered by one of their fingerprints. ``first`` is the row with
+    the least ``doc_id`` of a fingerprint; rows without one come last.
+    """
+    hashed = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.md5("text").alias("text_md5"),
+                                 fingerprint(F.col("text"), shingle).alias("print")), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_md5")
+    prints = written(hashed.groupBy("print").agg(F.min(row).alias("first")), "prints")
+    found = connected_components(linked_prints(prints.select("print", F.col("print").alias("node")), budget))
+    return hashed, (prints.join(found.withColumnRenamed("node", "print"), "print", "left")
+                    .select("print", "first", F.coalesce("component", "print").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, budget: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
     Documents whose fingerprints differ in ``budget`` bits at most are linked;
     ``component_id`` is the least ``doc_id`` that links lead to, the document's
     own included. Texts without words all have fingerprint zero and are linked
-    like any other. Equal texts are joined as one. A row without ``doc_id``
-    belongs to the component of its fingerprint but neither names nor founds one.
+    like any other. A row without ``doc_id`` links like any other but names no
+    component; one made only of such rows has a null ``component_id``.
     """
-    hashed = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                 fingerprint(F.col("text"), shingle).alias("print")), "fingerprints")
-    prints = written(hashed.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node")), "prints")
-    found = connected_components(linked_prints(prints, budget))
-    classes = (prints.join(found, "node", "left")
-               .select("print", F.coalesce("component", "node").alias("component_id")))
-    return (hashed.join(classes, "print", "left")
+    hashed, classes = _components(docs, shingle, budget)
+    names = classes.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
+    named = classes.select("print", "component").join(names, "component").select("print", "component_id")
+    return (hashed.join(named, "print", "left")
             .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, budget: int = 2) -> DataFrame:
+    """One row of every component of near-duplicates: that with the least ``doc_id``, nulls last."""
+    kept = (_components(docs, shingle, budget)[1].groupBy("component").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_md5").alias("kept_md5")))
+    chosen = F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.md5("text").eqNullSafe(F.col("kept_md5"))
+    return docs.join(kept, chosen, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -72,6 +72,14 @@ def test_one_document_of_a_group_stays(spark, docs, folder):
     assert 90 in ids  # of the texts without words, the one with the least id
 
 
+def test_a_group_without_ids_keeps_one_document(spark, docs, folder):
+    # Made-up rows: a text that only rows without an id have, and one that document 5 has too.
+    text = " ".join(_texts(ENGLISH, 1, 9))
+    rows = [_row(None, text), _row(None, text.upper()), _row(None, text), _row(None, CLEAN[5][1]), CLEAN[5]]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
+    assert sorted((r.doc_id or -1, r.text.lower()) for r in kept) == [(-1, text), (5, CLEAN[5][1])]
+
+
 def test_mixing_stage_repeats_whole_documents(spark, docs, folder):
     mixed = mix_sources(spark, docs, folder)
     texts = {r.doc_id: r.text for r in docs.collect()}
