@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from quarry.llm.scratch import numbered
 
 BITS = 5
-SAMPLE = 10_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -46,14 +45,15 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def _cell(docs: DataFrame, column: str, by: str) -> Column:
+def _cell(docs: DataFrame, column: str) -> Column:
     """The range of ``column`` that a row falls in, of up to 2^BITS ranges; null is in the first.
 
-    The bounds come from the distinct values of SAMPLE rows at most, chosen by a hash.
+    The ranges hold equally many of the distinct values of all rows, so each of a few values has its own.
     """
-    some = docs.where(F.col(column).isNotNull()).orderBy(F.xxhash64(by), by).select(column).limit(SAMPLE)
-    values = sorted(r[0] for r in some.distinct().collect())
-    cuts = sorted({values[i * len(values) // (1 << BITS)] for i in range(1, 1 << BITS)}) if values else []
+    values = numbered(docs.select(F.col(column).alias("value")).where("value is not null").distinct(), ["value"], "rank")
+    total = values.count()
+    ranks = {i * total // (1 << BITS) for i in range(1, 1 << BITS)}
+    cuts = [r[0] for r in values.where(F.col("rank").isin(ranks)).select("value").collect()]
     if not cuts:
         return F.lit(0)
     return F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(column))), F.lit(0))
@@ -70,7 +70,7 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, by: str
     def curve(*cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(np.stack([np.asarray(c) for c in cells], axis=1), BITS))
 
-    placed = docs.withColumn("curve", curve(*(_cell(docs, d, by) for d in dimensions)))
+    placed = docs.withColumn("curve", curve(*(_cell(docs, d) for d in dimensions)))
     ranked = numbered(placed, ["curve", by], "place")
     total = ranked.count()
     shard = F.expr(f"(place * {shards}) div {max(total, 1)}")

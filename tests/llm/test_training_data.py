@@ -136,6 +136,13 @@ def test_shards(docs):
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_rare_values_have_a_range_of_their_own(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3000 == 7, F.concat(
+        F.lit("m"), F.col("id"))).otherwise(F.when(F.col("id") % 2 == 0, "a").otherwise("z")).alias("lang"))
+    langs = [r.lang for r in hilbert_shards(rows, ["lang"], 1).orderBy("slot").collect()]
+    assert sum(a != b for a, b in zip(langs, langs[1:])) == len(set(langs)) - 1
+
+
 def test_url_rules(spark):
     urls = ["http://A.net/x", "https://example.net/en/1?q#f", None, "no scheme", "http://sub.example.com/de/", "ftp://b.org#x"]
     got = {r.page_id: r for r in filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
