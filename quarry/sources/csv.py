@@ -54,19 +54,20 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
              header: bool = True, sep: str = ",",
-             keep_empty_strings: bool = True) -> DataFrame:
+             keep_empty_strings: bool = True, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header against a declared schema.
 
     Fields are taken as written: surrounding white space is kept, an empty
     field is null and a quoted empty field is the empty string (unless
     ``keep_empty_strings`` is false). Quotes are escaped by doubling, as in
     RFC 4180; a quoted field may hold line breaks, so a file is read by one task.
+    Where no field holds any, turn ``multi_line`` off, and many tasks share a large file.
     Without a schema the types are inferred, which costs an extra
     pass over the input.
     """
     reader = (spark.read
               .option("header", header)
-              .option("multiLine", True)
+              .option("multiLine", multi_line)
               .option("sep", sep)
               .option("quote", '"')
               .option("escape", '"')

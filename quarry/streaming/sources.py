@@ -9,16 +9,17 @@ from quarry.sources.csv import NULL_MARKER, TIMESTAMP_FORMAT
 
 
 def stream_csv(spark: SparkSession, path: str, schema: str | T.StructType,
-               header: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+               header: bool = True, max_files_per_trigger: int | None = None,
+               multi_line: bool = True) -> DataFrame:
     """New CSV files in the folder ``path`` as an unbounded table.
 
     The schema is required: a stream cannot infer it, because files that
     have not arrived yet could disagree. Fields are read as by
-    :func:`quarry.sources.csv.read_csv`.
+    :func:`quarry.sources.csv.read_csv`, which also explains ``multi_line``.
     """
     reader = (spark.readStream.schema(schema)
               .option("header", header)
-              .option("multiLine", True)
+              .option("multiLine", multi_line)
               .option("quote", '"')
               .option("escape", '"')
               .option("nullValue", NULL_MARKER)

@@ -127,3 +127,17 @@ def test_read_csv_infers_types_with_other_delimiter(spark, scratch):
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == \
         [("a", "double"), ("b", "int"), ("label", "string")]
     assert df.count() == 2
+
+
+def test_many_tasks_share_a_large_file_without_quoted_line_breaks(spark, scratch):
+    path = f"{scratch}/large"
+    write_csv(spark.range(200_000).selectExpr("id", "concat('row ', id) AS name"), path, header=True, partitions=1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        whole = read_csv(spark, path, "id long, name string")
+        shared = read_csv(spark, path, "id long, name string", multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert shared.count() == 200_000 and shared.exceptAll(whole).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
