@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.cutting import cutting_plan
 from quarry.llm.huffman import Code, code_lengths
-from quarry.llm.language import language, train_language
+from quarry.llm.language import LanguageModel, language, train_language
 from quarry.llm.mixing import mixed
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
-from quarry.llm.quality import AttentionModel, quality_score, train_quality
+from quarry.llm.quality import AttentionModel, in_learning_part, quality_score, train_quality
 from quarry.llm.sharding import hilbert_index, hilbert_shards
 from quarry.llm.simhash import link_subtrees, near_duplicates
 from quarry.llm.tokenfiles import read_tokens, write_tokens
@@ -183,3 +183,12 @@ def test_a_filter_on_the_language_does_not_predict_it_again(spark):
     found = texts.select(language(None, F.col("text")).alias("found")).where("found.lang = 'und'").select("found.score")
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert [r.score for r in found.collect()] == [0, 0]
+
+
+def test_languages_are_learnt_from_1500_documents_each(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(LanguageModel, "fit", lambda self, x, y: used.append(len(y)))
+    monkeypatch.setattr(LanguageModel, "calibrate", lambda self, x, y: used.append(len(y)))
+    table = spark.range(2100).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("en").alias("lang"))
+    train_language(table)
+    assert 1000 < sum(used) == table.where(in_learning_part(F.col("doc_id"))).count() < 1500
