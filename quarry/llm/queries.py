@@ -13,13 +13,16 @@ from quarry.llm.language import language, train_language
 from quarry.llm.mixing import mixed
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
+from quarry.llm.phrases import collocations
 from quarry.llm.quality import in_learning_part, quality_score, train_quality
 from quarry.llm.sharding import hilbert_shards
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.tokenfiles import read_tokens, write_tokens
 from quarry.llm.tokens import tokenizer_file
 from quarry.llm.topk import top_products
+from quarry.llm.toxicity import is_learnt_from, toxicity_score, train_toxicity
 from quarry.llm.urls import filter_urls
+from quarry.llm.whitening import whitened_vectors
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
@@ -95,3 +98,22 @@ def metadata_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block every page's address, with the rule that decided, if any."""
     return filter_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels"))
+    return (docs.select("doc_id", (~is_learnt_from(F.col("doc_id"))).alias("held_out"),
+                        toxicity_score(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words keep together most."""
+    return collocations(read_table(spark, data_dir, "documents", ["lang", "text"]), least=10, most=2000, hidden=50)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitened_vectors(read_table(spark, data_dir, "embeddings"), most=32)
