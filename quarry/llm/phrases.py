@@ -4,9 +4,10 @@ Every word is counted once, with the two words that follow it as further columns
 (null past the end of a piece of text). ROLLUP over these columns sums the counts of
 all windows that begin alike, which gives the counts of the shorter phrases too.
 
-A word that is rarer than a candidate must be cannot be part of one. Such words are
-left out of the windows beforehand, with the help of a bitmap of all others.
-It only saves work: a rare word that slips through is dropped by its count.
+Words and pairs of words that are rarer than a phrase must be cannot be part of one.
+Bitmaps of all others leave them out of the windows beforehand, so that most
+windows are alike and few have to be shuffled. The bitmaps only save work: what
+slips through is dropped by its count.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from quarry.llm.scratch import written
 from quarry.llm.texts import runs, utf8
 
-# Bytes of text that a task counts at a time, rows of a result batch, and bits of the bitmap of words.
-TOGETHER, ROWS, BITS = 1 << 23, 1 << 17, 1 << 26
+# Bytes of text that a task counts at a time, rows of a result batch, and bits of a bitmap.
+TOGETHER, ROWS, BITS = 1 << 22, 1 << 17, 1 << 26
 
 # Texts with A-Z in lower case, tabs as spaces, and full stops for all that ends a piece.
 PLAIN = np.frombuffer(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r",
@@ -50,17 +51,46 @@ def words_of(texts: pa.Array) -> Iterator[tuple[pa.DictionaryArray, np.ndarray,
         yield words.dictionary_encode(), text + run.start, np.cumsum(plain == STOP)[at] + text
 
 
-def word_bitmap(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the hashes of all words that occur ``least`` times; its size is fixed."""
+def hashes_of(words: pa.DictionaryArray) -> np.ndarray:
+    """One hash per distinct word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
+    return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % np.uint64(BITS)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) > 0
+
+
+def common_pairs(words: pa.DictionaryArray, hashes: np.ndarray, piece: np.ndarray, common: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """The places of common words that another common word of the same piece follows, and the hashes of these pairs."""
+    own = np.asarray(words.indices)
+    known = has(common, hashes)[own]
+    at = np.flatnonzero(known[:-1] & known[1:] & (piece[:-1] == piece[1:]))
+    return at, pair_hashes(hashes[own[at]], hashes[own[at + 1]])
+
+
+def bitmap_of_common(texts: DataFrame, least: int, words_known: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap of the hashes that occur ``least`` times: of words, or of pairs of words from ``words_known``.
+
+    Its size is fixed. Hashes that meet let through a few rare words, and never keep out a common one.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, _, _ in words_of(batch["text"]):
-                n = np.bincount(words.indices, minlength=len(words.dictionary))
-                yield pa.RecordBatch.from_arrays([words.dictionary.cast(pa.large_string()).cast(pa.string()), pa.array(n)],
-                                                 names=["word", "n"])
-
-    place = F.pmod(F.xxhash64("word"), F.lit(BITS)) + 1
-    common = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            for words, _, piece in words_of(batch["text"]):
+                hashes, n = hashes_of(words), np.bincount(words.indices, minlength=len(words.dictionary))
+                if words_known is not None:
+                    pairs = pa.array(common_pairs(words, hashes, piece, words_known)[1]).dictionary_encode()
+                    hashes, n = np.asarray(pairs.dictionary), np.bincount(pairs.indices, minlength=len(pairs.dictionary))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
+
+    place = F.pmod("hash", F.lit(BITS)) + 1
+    common = texts.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     blocks = (common.where(F.col("n") >= least).select(place.alias("place"))
               .groupBy(F.bitmap_bucket_number("place").alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
@@ -70,38 +100,42 @@ def word_bitmap(texts: DataFrame, least: int) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
-def longest_windows(docs: DataFrame, common: np.ndarray) -> DataFrame:
+def longest_windows(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``word_1`` to ``word_3`` and their count ``n`` within a task's share of the texts.
 
-    Words missing from the bitmap ``common``, and all that follows them, are null.
+    A column is null past the end of a piece, and from the first word on that is
+    too rare, or makes too rare a pair with the one before, to be part of a phrase.
     """
+    texts = docs.select("text")
+    common = bitmap_of_common(texts, least)
+    together = bitmap_of_common(texts, least, common)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch["lang"].dictionary_encode()
             for words, text, piece in words_of(batch["text"]):
-                hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) % BITS for w in words.dictionary.to_pylist()),
-                                     np.int64, len(words.dictionary))
-                known = np.append(False, common[hashes >> 3] >> (hashes & 7).astype(np.uint8) & 1 > 0)
-                # Word numbers from 1; 0 is null.
-                columns = [np.asarray(words.indices).astype(np.int64) + 1]
-                columns[0][~known[columns[0]]] = 0
-                for lead in (1, 2):
-                    column = np.zeros_like(columns[0])
-                    column[:-lead] = np.where(piece[lead:] == piece[:-lead], columns[0][lead:], 0)
-                    columns.append(np.where(columns[-1] > 0, column, 0))
+                hashes = hashes_of(words)
+                own = np.asarray(words.indices).astype(np.int64) + 1  # word numbers from 1; 0 is null
+                first = np.where(has(common, hashes)[own - 1], own, 0)
+                at, pairs = common_pairs(words, hashes, piece, common)
+                at = at[has(together, pairs)]
+                second, third = np.zeros_like(own), np.zeros_like(own)
+                second[at] = own[at + 1]
+                third[:-1] = np.where(second[:-1] > 0, second[1:], 0)
                 key = np.asarray(lang.indices).astype(np.int64)[text]
-                for column in columns:  # number the distinct windows, one more column at a time
-                    key = np.asarray(pa.array(key * len(known) + column).dictionary_encode().indices).astype(np.int64)
+                for column in (first, second, third):  # number the distinct windows, one more column at a time
+                    key = np.asarray(pa.array(key * (len(hashes) + 1) + column).dictionary_encode().indices).astype(np.int64)
                 n = np.bincount(key)
                 row = np.empty(len(n), np.int64)
                 row[key[::-1]] = np.arange(len(key))[::-1]
                 dictionary = words.dictionary.cast(pa.large_string())
-                for at in range(0, len(n), ROWS):
-                    some = row[at:at + ROWS]
+                for start in range(0, len(n), ROWS):
+                    some = row[start:start + ROWS]
                     yield pa.RecordBatch.from_arrays(
                         [lang.dictionary.take(lang.indices.take(pa.array(text[some]))),
-                         *(dictionary.take(pa.array(c[some] - 1, mask=c[some] == 0)).cast(pa.string()) for c in columns),
-                         pa.array(n[at:at + ROWS])], names=["lang", "word_1", "word_2", "word_3", "n"])
+                         *(dictionary.take(pa.array(c[some] - 1, mask=c[some] == 0)).cast(pa.string())
+                           for c in (first, second, third)),
+                         pa.array(n[start:start + ROWS])], names=["lang", "word_1", "word_2", "word_3", "n"])
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text") \
         .mapInArrow(count, "lang string, word_1 string, word_2 string, word_3 string, n long")
@@ -113,7 +147,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     The row of a language with no words has the number of all its words.
     """
     columns = ["word_1", "word_2", "word_3"]
-    summed = (longest_windows(docs, word_bitmap(docs, least)).rollup("lang", *columns)
+    summed = (longest_windows(docs, least).rollup("lang", *columns)
               .agg(F.sum("n").alias("n"), F.grouping_id().alias("summed")))
     # A subtotal has as many words as columns that are not summed up; nulls in those are padding.
     parts = [F.when(F.col("summed") == (1 << (3 - k)) - 1, F.array(*columns[:k]) if k else F.array().cast("array<string>"))
