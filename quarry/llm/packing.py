@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
             for run in runs(sizes, 1 << 22):
                 rows = []
                 part = batch.slice(run.start, run.stop - run.start)
-                for doc, ids in zip(part["doc_id"].to_pylist(), own.encode(part["text"].to_pylist())):
+                for doc, ids in zip(part["doc_id"].to_pylist(), own.encode(part["text"])):
                     ids += end
                     rows += [(doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
                              for at in range(0, len(ids), width) for piece in [ids[at:at + width]]]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.huffman import Code, code_lengths
 from quarry.llm.scratch import written
-from quarry.llm.texts import runs
+from quarry.llm.texts import runs, utf8
 from quarry.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 20
@@ -38,15 +38,15 @@ def narrowest(tokenizer: str, end_id: int) -> str:
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
     """``doc_id`` and ``ids``, each document's ids with the end id, as integers of the type ``kind``."""
-    end = np.array([end_id], kind).tobytes()
-
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = encoder(tokenizer)
-        sizes = texts.cast(pa.large_binary()).fill_null(b"")
-        sizes = np.diff(np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:][:len(sizes) + 1])
-        return pa.array([np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for run in runs(sizes, 1 << 22)
-                         for ids in own.encode(texts[run.start:run.stop].to_pylist())], pa.binary())
+        own, found = encoder(tokenizer), []
+        for run in runs(np.diff(utf8(texts)[1]), 1 << 22):
+            ids, bounds = own.ids(texts[run.start:run.stop])
+            ids = np.insert(ids, bounds[1:], end_id).astype(kind)
+            ends = (bounds + np.arange(len(bounds))) * ids.itemsize
+            found.append(pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)]))
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), encoded("text").alias("ids"))
 

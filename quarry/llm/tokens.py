@@ -2,107 +2,149 @@
 
 Texts repeat most of their words. For a byte-pair vocabulary that drops white
 space and ends every word with a mark, a text's ids are the ids of its words in
-order, so each worker keeps the ids of words it has seen and asks the library
-only for new ones. The memory of words is bounded. Other vocabularies go to
-the library text by text.
+order. So the strings between white space are numbered, each different one is
+looked up once, and the text's ids are put together from these numbers. Each worker
+keeps the ids of words it has seen, without their punctuation, and asks the library
+only for new ones. The memory of words is bounded. Other vocabularies go to the
+library text by text.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-
-from quarry.llm.texts import pieces, runs
-
-# Remembered words and space-separated chunks per worker; a full memory is emptied.
-MOST_WORDS, MOST_CHUNKS = 700_000, 400_000
-PIECE = 1 << 20
-
-# A word of letters whose lower case is one letter each, then ASCII punctuation
-# that can start neither a contraction (') nor a special token (<).
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+import pyarrow as pa
+
+from quarry.llm.texts import utf8
+
+# Words in one of a worker's two memories; when the newer is full, it takes the place of the older.
+MOST_WORDS = 500_000
+PIECE = 1 << 22
+
+# What a byte is: a letter a-z, the lead of a Latin-1 letter, punctuation that can start
+# neither a contraction (') nor a special token (<), or anything else.
+OTHER, LETTER, MARK = 0, 1, 2
+KIND = np.zeros(256, np.uint8)
+KIND[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz\xc3"]] = LETTER
+KIND[[*b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"]] = MARK
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# A word or punctuation as the parts below cut them.
+PLAIN = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:;=-@\[-`{-~]+")
+
+# The characters that stand for single bytes in a byte-level vocabulary: printable ones
+# for themselves, the others from U+0100 on.
+SIGNS = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in SIGNS)}
+
+
+def word_parts(data: np.ndarray, gap: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case bytes, and where the parts of all strings start that ``gap`` separates.
+
+    Strings of letters with punctuation after them have two parts. All others are
+    one part and keep their case: only the library knows how to cut them.
+    """
+    kind, lower = KIND[data], LOWER[data]
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    letter = data[second]
+    kind[second] = np.where((letter != 0x97) & (letter != 0xB7), LETTER, OTHER)  # multiplication and division signs
+    lower[second] = np.where((letter < 0x9F) & (letter != 0x97), letter + 0x20, letter)
+    turn = np.zeros(len(data), bool)  # punctuation right after a letter
+    turn[1:] = (kind[1:] == MARK) & (kind[:-1] == LETTER)
+    odd = (kind == OTHER) & ~gap
+    odd[1:] |= (kind[1:] == LETTER) & (kind[:-1] == MARK)
+    turn[begins] = False
+    odd[begins] = kind[begins] != LETTER
+    odd = np.repeat(np.logical_or.reduceat(odd, begins), np.diff(np.append(begins, len(data))))
+    turn[begins[0]:] &= ~odd
+    turn[begins] = True
+    lower[begins[0]:] = np.where(odd, data[begins[0]:], lower[begins[0]:])
+    return lower, np.flatnonzero(turn)
 
 
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids."""
+    """Encodes texts with a vocabulary file."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
         self.full = Tokenizer.from_file(path)
         spec = json.loads(self.full.to_str())
-        ending = spec["model"].get("end_of_word_suffix")
         before = spec["pre_tokenizer"] or {}
         parts = before.get("pretokenizers", [before])
-        self.by_word = bool(ending) and parts[0].get("behavior") == "Removed" \
+        self.by_word = bool(spec["model"].get("end_of_word_suffix")) and parts[0].get("behavior") == "Removed" \
             and parts[0].get("invert") is True and parts[-1].get("type") == "ByteLevel"
-        if self.by_word:
-            # The same model for words already in lower case, one word per space.
-            self.words = Tokenizer.from_file(path)
-            self.words.normalizer = normalizers.Sequence([])
-            self.words.pre_tokenizer = pre_tokenizers.Sequence([
-                pre_tokenizers.WhitespaceSplit(),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-            self.last = np.zeros(self.full.get_vocab_size(), bool)
-            self.last[[i for t, i in self.full.get_vocab().items() if t.endswith(ending)]] = True
-        self.word_ids: dict[str, bytes] = {}
-        self.chunk_ids: dict[str, bytes] = {"": b""}
+        self.model = self.full.model
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, chunks: set[str]) -> bool:
-        """Add the ids of new chunks; true if the memory was emptied first."""
-        emptied = len(self.chunk_ids) + len(chunks) > MOST_CHUNKS and len(self.chunk_ids) > 1
-        if emptied:
-            self.chunk_ids = {"": b""}
-        if len(self.word_ids) > MOST_WORDS:
-            self.word_ids = {}
-        plain = {}
-        for chunk in chunks:
-            match = PLAIN.fullmatch(chunk)
-            if match:
-                plain[chunk] = (match[1].lower(), match[2])
+    def _learn(self, parts: list[bytes]) -> None:
+        """Put the ids of new parts of strings into the memory."""
+        for part in parts:
+            if part in self.older:
+                self.known[part] = self.older[part]
+            elif PLAIN.fullmatch(text := part.decode()):
+                tokens = self.model.tokenize(text if text.isascii() else part.decode("latin-1").translate(BYTE_SIGNS))
+                self.known[part] = array("I", [token.id for token in tokens]).tobytes()
             else:
-                self.chunk_ids[chunk] = self.whole(chunk)
-        new = list(set(chain.from_iterable(plain.values())).difference(self.word_ids, [""]))
-        for i in range(0, len(new), 150):
-            some = new[i:i + 150]
-            ids = np.array(self.words.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
-            data = ids.tobytes()
-            self.word_ids.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends))))
-        self.word_ids[""] = b""
-        get = self.word_ids.__getitem__
-        self.chunk_ids.update((chunk, get(word) + get(rest)) for chunk, (word, rest) in plain.items())
-        return emptied
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of every text; null counts as empty."""
+                self.known[part] = self.whole(text)
+
+    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of different parts."""
+        if len(self.known) > MOST_WORDS:
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, parts))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn([parts[i] for i in new])
+        for i in new:
+            found[i] = self.known[parts[i]]
+        return found
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the n + 1 bounds of the texts; null counts as empty."""
         if not self.by_word:
-            return [self.whole(text or "") for text in texts]
-        texts = [text or "" for text in texts]
-        out = [[] for _ in texts]
-        for run in runs(np.array([len(text) for text in texts]), PIECE):
-            for group in self._steps(texts[run], range(run.start, run.stop)):
-                new = set().union(*(chunks for _, chunks in group)).difference(self.chunk_ids)
-                if new and self._learn(new):  # the memory was emptied on the way
-                    self._learn(set().union(*(chunks for _, chunks in group)).difference(new))
-                for row, chunks in group:
-                    out[row].append(b"".join(map(self.chunk_ids.__getitem__, chunks)))
-        return [parts[0] if len(parts) == 1 else b"".join(parts) for parts in out]
-
-    @staticmethod
-    def _steps(texts: list[str], rows: range):
-        """The chunks of several short texts together, or of one long text piece by piece."""
-        if len(texts) > 1:
-            yield [(row, text.replace("\n", " ").split(" ")) for row, text in zip(rows, texts)]
-        else:
-            for piece in pieces(texts[0].replace("\n", " "), PIECE):
-                yield [(rows[0], piece.split(" "))]
+            found = [np.frombuffer(self.whole(text or ""), "<u4") for text in texts.to_pylist()]
+            return np.concatenate([np.empty(0, "<u4"), *found]), np.cumsum([0, *map(len, found)])
+        data, bounds = utf8(texts)
+        gap = (data == 0x20) | (data == 0x0A)
+        begins = ~gap
+        begins[1:] &= gap[:-1]
+        edge = bounds[bounds < len(data)]
+        begins[edge] = ~gap[edge]
+        begins = np.flatnonzero(begins)
+        sizes, found = np.zeros(len(texts), np.int64), [np.empty(0, "<u4")]
+        at = 0
+        while at < len(begins):
+            to = max(at + 1, int(np.searchsorted(begins, begins[at] + PIECE)))
+            own = slice(begins[at], begins[to] if to < len(begins) else len(data))
+            lower, start = word_parts(data[own], gap[own], begins[at:to] - begins[at])
+            inside = ~gap[own]
+            ends = np.append(np.cumsum(inside)[start] - 1, inside.sum()).astype(np.int64)
+            parts = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(lower[inside])]) \
+                .dictionary_encode()
+            different, ends = parts.dictionary.buffers()[2].to_pybytes(), \
+                np.frombuffer(parts.dictionary.buffers()[1], np.int64)[:len(parts.dictionary) + 1].tolist()
+            different = self._ids_of(list(map(different.__getitem__, map(slice, ends, ends[1:]))))
+            length = np.fromiter(map(len, different), np.int64, len(different)) // 4
+            pool, first = np.frombuffer(b"".join(different), "<u4"), np.cumsum(length) - length
+            part = np.asarray(parts.indices)
+            count = length[part]
+            found.append(pool[np.repeat(first[part] - np.cumsum(count) + count, count) + np.arange(count.sum())])
+            text = np.searchsorted(bounds, start + begins[at], side="right") - 1
+            sizes += np.bincount(text, weights=count, minlength=len(sizes)).astype(np.int64)
+            at = to
+        return np.concatenate(found), np.append(0, np.cumsum(sizes))
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers."""
+        ids, bounds = self.ids(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts)
+        data, ends = ids.tobytes(), (4 * bounds).tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
