@@ -65,6 +65,23 @@ def _bucket(x: np.ndarray) -> np.ndarray:
     return (x >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
+class SparseRows:
+    """TF-IDF rows of equal length one that keep only the buckets in use."""
+
+    def __init__(self, buckets: list[np.ndarray], values: list[np.ndarray]):
+        self.ends = np.cumsum([0, *map(len, buckets)])
+        self.buckets = np.concatenate([np.empty(0, np.uint16), *buckets])
+        self.values = np.concatenate([np.empty(0, np.float32), *values])
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        """Some of the rows as a matrix."""
+        out = np.zeros((len(rows), BUCKETS), np.float32)
+        for i, row in enumerate(rows):
+            own = slice(self.ends[row], self.ends[row + 1])
+            out[i, self.buckets[own]] = self.values[own]
+        return out
+
+
 class LanguageModel:
     def __init__(self, languages: list[str], inverse_frequency: np.ndarray):
         self.languages, self.idf = languages, inverse_frequency.astype(np.float32)
@@ -80,27 +97,34 @@ class LanguageModel:
         z = np.exp(z - z.max(axis=1, keepdims=True))
         return z / z.sum(axis=1, keepdims=True)
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 5, batch: int = 16, rate: float = 1.0,
+    def fit(self, x: SparseRows, rows: np.ndarray, y: np.ndarray, epochs: int = 5, batch: int = 16, rate: float = 1.0,
             l1: float = 2e-3, l2: float = 1e-3, seed: int = 7) -> None:
-        """Follow the regularised leader with per-coordinate rates and an elastic net."""
+        """Follow the regularised leader with per-coordinate rates and an elastic net.
+
+        ``y`` has the languages of the ``rows`` of ``x``. Only one batch of rows is dense at a time.
+        """
         sums, squares = np.zeros_like(self.weights), np.zeros_like(self.weights)
         truth, r = np.eye(len(self.languages))[y], np.random.default_rng(seed)
         for _ in range(epochs):
             order = r.permutation(len(y))
             for at in range(0, len(y), batch):
-                rows = order[at:at + batch]
-                g = x[rows].T @ (self.probabilities(x[rows]) - truth[rows]) / len(rows)
+                some = order[at:at + batch]
+                own = x.dense(rows[some])
+                g = own.T @ (self.probabilities(own) - truth[some]) / len(some)
                 grown = squares + g * g
                 sums += g - (np.sqrt(grown) - np.sqrt(squares)) / rate * self.weights
                 squares = grown
                 shrunk = np.sign(sums) * np.maximum(np.abs(sums) - l1, 0)
                 self.weights = -shrunk / ((0.01 + np.sqrt(squares)) / rate + l2)
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
+    def calibrate(self, x: SparseRows, rows: np.ndarray, y: np.ndarray) -> None:
         """The temperature with the least log loss on documents that the weights have not seen."""
+        z = np.concatenate([np.zeros((0, len(self.languages))),
+                            *(x.dense(rows[at:at + 256]) @ self.weights for at in range(0, len(rows), 256))])
+
         def loss(temperature: float) -> float:
-            self.temperature = temperature
-            return -np.log(np.maximum(self.probabilities(x)[np.arange(len(y)), y], 1e-12)).mean()
+            p = z / temperature - (z / temperature).max(axis=1, keepdims=True)
+            return (np.log(np.exp(p).sum(axis=1)) - p[np.arange(len(y)), y]).mean()
         self.temperature = min(np.geomspace(0.05, 20, 61).tolist(), key=loss) if len(y) else 1.0
 
 
@@ -150,18 +174,18 @@ def train_language(docs: DataFrame, most: int = 1500) -> LanguageModel | None:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["lang"], pa.array(rows, pa.binary())],
                                                  names=["doc_id", "lang", "counts"])
 
-    rows = sorted(((r[0], r[1], bytes(r[2])) for r in known.where(chance < share[F.col("lang")])
-                   .mapInArrow(counts, "doc_id long, lang string, counts binary").collect()))
-    dense = np.zeros((len(rows), BUCKETS), np.float32)
-    for i, (_, _, data) in enumerate(rows):
-        used, found = np.frombuffer(data, "<u4").reshape(2, -1)
-        dense[i, used] = found
+    rows = sorted(map(tuple, known.where(chance < share[F.col("lang")])
+                      .mapInArrow(counts, "doc_id long, lang string, counts binary").toLocalIterator()))
     y = np.array([languages.index(r[1]) for r in rows], np.int64)
-    del rows
-    x, spare = model.tfidf(dense), np.arange(len(y)) % 5 == 4
-    del dense
-    model.fit(x[~spare], y[~spare])
-    model.calibrate(x[spare], y[spare])
+    buckets, values = [], []
+    while rows:
+        used, found = np.frombuffer(rows.pop()[2], "<u4").reshape(2, -1)
+        value = np.log1p(found) * model.idf[used]
+        buckets.append(used.astype(np.uint16))
+        values.append((value / max(np.sqrt((value * value).sum()), 1e-12)).astype(np.float32))
+    x, spare = SparseRows(buckets[::-1], values[::-1]), np.arange(len(y)) % 5 == 4
+    for use, part in ((model.fit, ~spare), (model.calibrate, spare)):
+        use(x, np.flatnonzero(part), y[part])
     return model
 
 

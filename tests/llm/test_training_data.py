@@ -187,8 +187,8 @@ def test_a_filter_on_the_language_does_not_predict_it_again(spark):
 
 def test_languages_are_learnt_from_1500_documents_each(spark, monkeypatch):
     used = []
-    monkeypatch.setattr(LanguageModel, "fit", lambda self, x, y: used.append(len(y)))
-    monkeypatch.setattr(LanguageModel, "calibrate", lambda self, x, y: used.append(len(y)))
+    monkeypatch.setattr(LanguageModel, "fit", lambda self, x, rows, y: used.append(len(y)))
+    monkeypatch.setattr(LanguageModel, "calibrate", lambda self, x, rows, y: used.append(len(y)))
     table = spark.range(2100).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("en").alias("lang"))
     train_language(table)
     assert 1000 < sum(used) == table.where(in_learning_part(F.col("doc_id"))).count() < 1500
