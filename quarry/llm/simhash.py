@@ -10,7 +10,7 @@ all pairs, and the stars are joined into components across tasks.
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,8 @@ from quarry.llm.scratch import written
 from quarry.llm.texts import pieces
 
 PIECE, SEED = 1 << 20, 42
+# Rows of a result batch.
+ROWS = 1 << 18
 
 
 def text_fingerprint(text: bytes, shingle: int) -> bytes:
@@ -96,15 +98,26 @@ def cut_trie(prints: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array([a for a, _ in leaves], np.uint64), np.array([b for _, b in leaves], np.int64)
 
 
-def near_subtrees(first: np.ndarray, depth: np.ndarray, budget: int) -> np.ndarray:
-    """The pairs (i <= j) of cut subtrees whose common levels differ in ``budget`` bits at most."""
-    pairs = []
-    for i in range(len(first)):
-        common = np.minimum(depth[i], depth[i:]).astype(np.uint64)
-        differing = np.where(common > 0, (first[i] ^ first[i:]) >> (np.uint64(64) - np.maximum(common, np.uint64(1))), 0)
-        near = i + np.flatnonzero(np.bitwise_count(differing) <= budget)
-        pairs.append(np.stack([np.full(len(near), i), near], axis=1))
-    return np.concatenate(pairs)
+def near_subtrees(first: np.ndarray, depth: np.ndarray, rows: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the subtrees ``rows``, itself and all whose common levels differ from it in ``budget`` bits at most.
+
+    Up to ``budget`` of the levels above a subtree are flipped, and what lies there is looked up.
+    """
+    own, other = [], []
+    for d in np.unique(depth[rows]).tolist():
+        some = rows[depth[rows] == d]
+        flips = np.array([sum(1 << (63 - bit) for bit in bits) for n in range(min(budget, d) + 1)
+                          for bits in combinations(range(d), n)], np.uint64)
+        start = (first[some][:, None] ^ flips).reshape(-1)
+        low = np.maximum(np.searchsorted(first, start, side="right") - 1, 0)
+        count = np.searchsorted(first, start | np.uint64((1 << (64 - d)) - 1), side="right") - low
+        own.append(np.repeat(np.repeat(some, len(flips)), count))
+        other.append(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
+    own, other = np.unique(np.stack([np.concatenate(own), np.concatenate(other)]), axis=1)
+    common = np.minimum(depth[own], depth[other]).astype(np.uint64)
+    apart = np.where(common > 0, (first[own] ^ first[other]) >> (np.uint64(64) - np.maximum(common, np.uint64(1))), 0)
+    near = np.bitwise_count(apart) <= budget
+    return own[near], other[near]
 
 
 def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -178,25 +191,26 @@ def linked_prints(prints: DataFrame, budget: int) -> DataFrame:
     first, depth = cut_trie(prints, min(max(total // 64, 1024), 1 << 16)) if total else (np.zeros(0), None)
     if not len(first):
         return prints.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    pairs = near_subtrees(first, depth, budget)
-    ends = np.concatenate([pairs, pairs[:, ::-1][pairs[:, 0] < pairs[:, 1]]])
-    number = np.concatenate([np.arange(len(pairs)), np.flatnonzero(pairs[:, 0] < pairs[:, 1])])
-    order = np.argsort(ends[:, 0], kind="stable")
-    number, count = number[order], np.bincount(ends[:, 0], minlength=len(first))
-    begin = np.cumsum(count) - count
+    subtrees = len(first)
 
     def to_pairs(batches):
         for batch in batches:
             key = np.asarray(batch["print"])
             leaf = np.searchsorted(first, key.view(np.uint64), side="right") - 1
-            row = np.repeat(np.arange(len(key)), count[leaf])
-            k = np.arange(len(row)) - np.repeat(np.cumsum(count[leaf]) - count[leaf], count[leaf])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(number[begin[leaf][row] + k]), pa.array(key[row]), batch["node"].take(pa.array(row))],
-                names=["pair", "print", "node"])
+            used, place = np.unique(leaf, return_inverse=True)
+            own, other = near_subtrees(first, depth, used, budget)
+            begin = np.searchsorted(own, used)
+            count = (np.searchsorted(own, used, side="right") - begin)[place]
+            row = np.repeat(np.arange(len(key)), count)
+            other = other[np.repeat(begin[place] - np.cumsum(count) + count, count) + np.arange(len(row))]
+            pair = np.minimum(leaf[row], other) * subtrees + np.maximum(leaf[row], other)
+            for at in range(0, len(row), ROWS):
+                some = row[at:at + ROWS]
+                yield pa.RecordBatch.from_arrays([pa.array(pair[at:at + ROWS]), pa.array(key[some]),
+                                                  batch["node"].take(pa.array(some))], names=["pair", "print", "node"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        i, j = pairs[group["pair"].iloc[0]]
+        i, j = divmod(int(group["pair"].iloc[0]), subtrees)
         values, node = group["print"].to_numpy().view(np.uint64), group["node"].to_numpy()
         order = np.argsort(values)
         values, node = values[order], node[order]
@@ -243,7 +257,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, budget: int = 2) -> DataF
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, budget: int = 2) -> DataFrame:
     """One row of every component of near-duplicates: that with the least ``doc_id``, nulls last."""
-    kept = (_components(docs, shingle, budget)[1].groupBy("component").agg(F.min("first").alias("first"))
+    hashed, classes = _components(docs, shingle, budget)
+    kept = (classes.groupBy("component").agg(F.min("first").alias("first"))
             .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_md5").alias("kept_md5")))
-    chosen = F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.md5("text").eqNullSafe(F.col("kept_md5"))
-    return docs.join(kept, chosen, "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = written(kept, "kept-documents")
+    chosen = F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    one = docs.join(kept, chosen & F.md5("text").eqNullSafe(F.col("kept_md5")), "left_semi")
+    # Whole texts are shuffled to drop repeated rows only if there are any.
+    repeated = hashed.groupBy("doc_id", "text_md5").count().where("count > 1")
+    if repeated.join(kept, chosen & F.col("text_md5").eqNullSafe(F.col("kept_md5")), "left_semi").isEmpty():
+        return one
+    return one.dropDuplicates(["doc_id", "text"])

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm import simhash
 from quarry.llm.components import connected_components
 from quarry.llm.cutting import cutting_plan
 from quarry.llm.huffman import Code, code_lengths
@@ -87,6 +88,43 @@ def test_trie_join_links_what_brute_force_links():
     assert (link_subtrees(values, 0, 0, 2) == labels).all()
 
 
+def _linked(values):
+    """The least index that links of two bits lead to, by comparing all pairs."""
+    labels = np.arange(len(values))
+    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= 2
+    while True:
+        now = np.where(near, labels[None, :], len(values)).min(axis=1)
+        if (now == labels).all():
+            return labels
+        labels = now
+
+
+def test_links_across_many_subtrees_equal_brute_force(spark, monkeypatch):
+    r = np.random.default_rng(8)
+    base = r.integers(0, 2**64, 500, dtype=np.uint64)
+    base[:200] >>= np.uint64(20)  # a dense region, which is cut deeper
+    flips = [np.uint64((1 << a) ^ (1 << b)) for a, b in r.integers(0, 64, (6, 2)).tolist()]
+    values = np.unique(np.concatenate([base, *(base ^ f for f in flips), base ^ flips[0] ^ flips[1]]))
+    real = simhash.cut_trie
+    monkeypatch.setattr(simhash, "cut_trie", lambda prints, most: real(prints, 20))
+    prints = spark.createDataFrame([(int(v), i) for i, v in enumerate(values.view(np.int64))], "print long, node long")
+    first, depth = simhash.cut_trie(prints, 20)
+    assert len(first) > 100
+    trie = list(zip(first.tolist(), depth.tolist()))
+    near = [[((a ^ b) >> (64 - min(d, e))).bit_count() <= 2 for b, e in trie] for a, d in trie]
+    assert np.array_equal(np.stack(simhash.near_subtrees(first, depth, np.arange(len(first)), 2)), np.stack(np.nonzero(near)))
+    found = dict(map(tuple, connected_components(simhash.linked_prints(prints, 2)).collect()))
+    assert [found.get(i, i) for i in range(len(values))] == _linked(values).tolist()
+
+
+def test_fingerprints_equal_their_definition():
+    import xxhash
+    for text, shingles in (("A b  c\td", [b"a b c", b"b c d"]), ("É x x x x", ["É x x".encode(), b"x x x", b"x x x"]), ("One two", [b"one two"])):
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        bits = sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes) > len(hashes))
+        assert int.from_bytes(simhash.text_fingerprint(text.encode(), 3)) == bits
+
+
 def test_near_duplicates(docs):
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert [found[i].component_id for i in range(6)] == [0, 0, 0, 3, 3, 3]
