@@ -4,10 +4,10 @@ Every word is counted once, with the two words that follow it as further columns
 (null past the end of a piece of text). ROLLUP over these columns sums the counts of
 all windows that begin alike, which gives the counts of the shorter phrases too.
 
-Words and pairs of words that are rarer than a phrase must be cannot be part of one.
-Bitmaps of all others leave them out of the windows beforehand, so that most
-windows are alike and few have to be shuffled. The bitmaps only save work: what
-slips through is dropped by its count.
+Most windows occur once or twice. Bitmaps of the hashes of all words, pairs and triples
+that occur often enough let the windows end before they become rare, so that most
+are alike and few have to be shuffled. The bitmaps only save work: what slips through
+is dropped by its count.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from quarry.llm.scratch import written
 from quarry.llm.texts import runs, utf8
 
 # Bytes of text that a task counts at a time, rows of a result batch, and bits of a bitmap.
-TOGETHER, ROWS, BITS = 1 << 22, 1 << 17, 1 << 26
+TOGETHER, ROWS, BITS = 1 << 23, 1 << 17, 1 << 26
 
 # Texts with A-Z in lower case, tabs as spaces, and full stops for all that ends a piece.
 PLAIN = np.frombuffer(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r",
@@ -66,28 +66,35 @@ def has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) > 0
 
 
-def common_pairs(words: pa.DictionaryArray, hashes: np.ndarray, piece: np.ndarray, common: np.ndarray
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """The places of common words that another common word of the same piece follows, and the hashes of these pairs."""
-    own = np.asarray(words.indices)
-    known = has(common, hashes)[own]
-    at = np.flatnonzero(known[:-1] & known[1:] & (piece[:-1] == piece[1:]))
-    return at, pair_hashes(hashes[own[at]], hashes[own[at + 1]])
+def phrases_in(hashes: np.ndarray, piece: np.ndarray, known: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where phrases of one, two, ... words start that the bitmaps hold, and the hashes of all that may be common among the next longer.
+
+    ``hashes`` and ``piece`` belong to the words in order. A phrase can be common only if
+    both phrases that it has without its last or its first word are.
+    """
+    at, own, starts = np.arange(len(hashes)), hashes, []
+    for size, bitmap in enumerate(known, 1):
+        kept = has(bitmap, own)
+        at, own = at[kept], own[kept]
+        starts.append(at)
+        longer = np.flatnonzero(np.diff(at) == 1)
+        longer = longer[piece[at[longer]] == piece[at[longer] + size]]
+        at, own = at[longer], pair_hashes(own[longer], hashes[at[longer] + size])
+    return starts, own
 
 
-def bitmap_of_common(texts: DataFrame, least: int, words_known: np.ndarray | None = None) -> np.ndarray:
-    """A bitmap of the hashes that occur ``least`` times: of words, or of pairs of words from ``words_known``.
+def bitmap_of_common(texts: DataFrame, least: int, known: list[np.ndarray]) -> np.ndarray:
+    """A bitmap of the hashes of phrases that occur ``least`` times and are a word longer than the longest of ``known``.
 
-    Its size is fixed. Hashes that meet let through a few rare words, and never keep out a common one.
+    Its size is fixed. Hashes that meet let through a few rare phrases, and never keep out a common one.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, _, piece in words_of(batch["text"]):
-                hashes, n = hashes_of(words), np.bincount(words.indices, minlength=len(words.dictionary))
-                if words_known is not None:
-                    pairs = pa.array(common_pairs(words, hashes, piece, words_known)[1]).dictionary_encode()
-                    hashes, n = np.asarray(pairs.dictionary), np.bincount(pairs.indices, minlength=len(pairs.dictionary))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
+                found = pa.array(phrases_in(hashes_of(words)[words.indices], piece, known)[1]).dictionary_encode()
+                n = np.bincount(found.indices, minlength=len(found.dictionary))
+                yield pa.RecordBatch.from_arrays([pa.array(np.asarray(found.dictionary).view(np.int64)), pa.array(n)],
+                                                 names=["hash", "n"])
 
     place = F.pmod("hash", F.lit(BITS)) + 1
     common = texts.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -103,28 +110,25 @@ def bitmap_of_common(texts: DataFrame, least: int, words_known: np.ndarray | Non
 def longest_windows(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``word_1`` to ``word_3`` and their count ``n`` within a task's share of the texts.
 
-    A column is null past the end of a piece, and from the first word on that is
-    too rare, or makes too rare a pair with the one before, to be part of a phrase.
+    A column is null past the end of a piece, and where the words up to it do not occur
+    ``least`` times together.
     """
-    texts = docs.select("text")
-    common = bitmap_of_common(texts, least)
-    together = bitmap_of_common(texts, least, common)
+    known: list[np.ndarray] = []
+    for _ in range(3):
+        known.append(bitmap_of_common(docs.select("text"), least, known))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch["lang"].dictionary_encode()
             for words, text, piece in words_of(batch["text"]):
-                hashes = hashes_of(words)
-                own = np.asarray(words.indices).astype(np.int64) + 1  # word numbers from 1; 0 is null
-                first = np.where(has(common, hashes)[own - 1], own, 0)
-                at, pairs = common_pairs(words, hashes, piece, common)
-                at = at[has(together, pairs)]
-                second, third = np.zeros_like(own), np.zeros_like(own)
-                second[at] = own[at + 1]
-                third[:-1] = np.where(second[:-1] > 0, second[1:], 0)
+                own = np.asarray(words.indices).astype(np.int64)
+                columns = []  # word numbers from 1; 0 is null
+                for lead, at in enumerate(phrases_in(hashes_of(words)[own], piece, known)[0]):
+                    columns.append(np.zeros_like(own))
+                    columns[-1][at] = own[at + lead] + 1
                 key = np.asarray(lang.indices).astype(np.int64)[text]
-                for column in (first, second, third):  # number the distinct windows, one more column at a time
-                    key = np.asarray(pa.array(key * (len(hashes) + 1) + column).dictionary_encode().indices).astype(np.int64)
+                for column in columns:  # number the distinct windows, one more column at a time
+                    key = np.asarray(pa.array(key * (len(words.dictionary) + 1) + column).dictionary_encode().indices).astype(np.int64)
                 n = np.bincount(key)
                 row = np.empty(len(n), np.int64)
                 row[key[::-1]] = np.arange(len(key))[::-1]
@@ -134,7 +138,7 @@ def longest_windows(docs: DataFrame, least: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [lang.dictionary.take(lang.indices.take(pa.array(text[some]))),
                          *(dictionary.take(pa.array(c[some] - 1, mask=c[some] == 0)).cast(pa.string())
-                           for c in (first, second, third)),
+                           for c in columns),
                          pa.array(n[start:start + ROWS])], names=["lang", "word_1", "word_2", "word_3", "n"])
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text") \
