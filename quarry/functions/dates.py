@@ -45,3 +45,8 @@ def day_from_text(col: Column | str, pattern: str = ORDER_DATE_PATTERN,
 def iso_year(col: Column | str) -> Column:
     """Integer year of a ``yyyy-MM-dd`` text naming a real day, else null."""
     return F.year(_strict_timestamp(col, ISO_DATE_PATTERN, ISO_DATE_SHAPE)).cast("int")
+
+
+def iso_day(col: Column | str) -> Column:
+    """Calendar day of a ``yyyy-MM-dd`` text naming a real day, else null."""
+    return day_from_text(col, ISO_DATE_PATTERN, ISO_DATE_SHAPE)

@@ -22,11 +22,24 @@ def is_finite(col: Column | str) -> Column:
             & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf"))))
 
 
+# Prices from here on are no longer kept as decimals.
+LARGE_PRICE = 1e8
+
+
 def exact_product(quantity: Column | str, price: Column | str) -> Column:
     """quantity x price as an exact decimal.
 
     Money is summed exactly and converted to double last, so the result does
     not depend on the order in which partial sums are combined. Prices keep
-    14 decimal places, more than a price of this size has in a double.
+    14 decimal places, more than a price of this size has in a double. The
+    product is null for a price that is NaN, infinite or at least
+    ``LARGE_PRICE`` in size; :func:`large_product` covers those.
     """
-    return _c(quantity).cast("decimal(10,0)") * _c(price).cast("decimal(24,14)")
+    p = _c(price)
+    return _c(quantity).cast("decimal(10,0)") * F.when(F.abs(p) < LARGE_PRICE, p).cast("decimal(24,14)")
+
+
+def large_product(quantity: Column | str, price: Column | str) -> Column:
+    """quantity x price as a double where :func:`exact_product` leaves the price out, else null."""
+    p = _c(price)
+    return F.when(~(F.abs(p) < LARGE_PRICE), _c(quantity).cast("double") * p)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import exact_product, is_finite
+from quarry.functions.numeric import exact_product, is_finite, large_product
 
 
 def _c(col: Column | str) -> Column:
@@ -42,25 +42,32 @@ def extremes(df: DataFrame, low: str, high: str, by: Sequence[str] = ()) -> Data
     )
 
 
+def exact_total(exact: Column | str, large: Column | str) -> Column:
+    """The sum of amounts as a double.
+
+    Amounts of ordinary size are in ``exact``, as decimals, and summed exactly. Those
+    too large for that, infinite or NaN are in ``large``, as doubles, and added to the
+    sum as doubles are: so one odd amount neither stops a job nor gets lost.
+    """
+    large = _c(large)
+    sum_exact = F.sum(_c(exact)).cast("double")
+    return F.when(F.count(large) == 0, sum_exact).otherwise(F.coalesce(sum_exact, F.lit(0.0)) + F.sum(large))
+
+
 def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
     """Mean of a measure, rounded half up to ``places`` decimals.
 
-    Finite measures are taken to 14 decimal places and summed exactly,
+    Measures below 10^12 are taken to 14 decimal places and summed exactly,
     so the rounding does not depend on the order of a floating-point sum.
-    Null and NaN are skipped; a group with no value gives null. An infinite
-    measure makes the mean infinite (NaN when both signs occur), as a
-    floating-point mean would be.
+    Null and NaN are skipped; a group with no value gives null. Larger and infinite
+    measures are added as doubles: an infinite one makes the mean infinite (NaN
+    when both signs occur).
     """
     v = skip_nan(_c(col))
-    inf, ninf = F.lit(float("inf")), F.lit(float("-inf"))
-    finite = F.when((v != inf) & (v != ninf), v).cast("decimal(28,14)")
-    n_pos = F.count_if(v == inf)
-    n_neg = F.count_if(v == ninf)
-    exact = F.round(F.sum(finite) / F.count(v), places).cast("double")
-    return (F.when((n_pos > 0) & (n_neg > 0), F.lit(float("nan")))
-             .when(n_pos > 0, inf)
-             .when(n_neg > 0, ninf)
-             .otherwise(exact))
+    small = F.abs(v) < 1e12
+    exact, large = F.when(small, v).cast("decimal(28,14)"), F.when(~small, v)
+    return (F.when(F.count(large) == 0, F.round(F.sum(exact) / F.count(v), places).cast("double"))
+             .otherwise(F.round(exact_total(exact, large) / F.count(v), places)))
 
 
 def yearly_summary(df: DataFrame, year_col: str, low: str, high: str, mean: str,
@@ -113,9 +120,17 @@ def totals(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame
     return df.groupBy(key).agg(F.sum(F.col(value).cast("bigint")).alias(out))
 
 
-def line_revenue(quantity: str = "quantityordered", price: str = "priceeach") -> Column:
-    """Exact revenue of one order line, null when either factor is null."""
-    return exact_product(quantity, price)
+def revenue_parts(quantity: str = "quantityordered", price: str = "priceeach") -> list[Column]:
+    """The revenue of one order line as columns ``exact`` and ``large`` for :func:`exact_total`.
+
+    Both are null when either factor is.
+    """
+    return [exact_product(quantity, price).alias("exact"), large_product(quantity, price).alias("large")]
+
+
+def has_revenue() -> Column:
+    """Whether a line with :func:`revenue_parts` has a revenue."""
+    return F.col("exact").isNotNull() | F.col("large").isNotNull()
 
 
 def revenue_by(df: DataFrame, key: Column, key_name: str, quantity: str = "quantityordered",
@@ -123,14 +138,14 @@ def revenue_by(df: DataFrame, key: Column, key_name: str, quantity: str = "quant
     """Exact revenue per key: the sum of quantity x price over lines with both factors.
 
     Lines without a key or without a revenue are left out; the sum is exact
-    and returned as double. Output: ``key_name, revenue``.
+    and returned as double (see :func:`exact_total` for extreme prices). Output: ``key_name, revenue``.
     """
-    line = F.struct(key.alias(key_name), line_revenue(quantity, price).alias("_rev"))
+    line = F.struct(key.alias(key_name), *revenue_parts(quantity, price))
     # The filter cannot pass `inline`, so the key is computed once per line.
     return (df.select(F.inline(F.array(line)))
-              .where(F.col(key_name).isNotNull() & F.col("_rev").isNotNull())
+              .where(F.col(key_name).isNotNull() & has_revenue())
               .groupBy(key_name)
-              .agg(F.sum("_rev").cast("double").alias("revenue")))
+              .agg(exact_total("exact", "large").alias("revenue")))
 
 
 def sum_of_squares(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:

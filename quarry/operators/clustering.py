@@ -28,13 +28,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.features import MinMaxScaling, assemble, finite_rows, label_flag
 
 FEATURES = "features"
 CLUSTER = "cluster"
+FIT_SCHEMA = "ranges array<struct<name: string, low: double, high: double>>, centers array<array<double>>, cost double"
 LOG = logging.getLogger(__name__)
 
 
@@ -58,7 +59,7 @@ class ClusterFit:
 
     scaling: MinMaxScaling
     centers: list[tuple[float, ...]]
-    scaled: DataFrame
+    scaled: DataFrame | None
     cost: float
     non_empty: int = 0
     confirmed: bool = True  # a second start reached the same cost
@@ -174,6 +175,49 @@ def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1,
     return fit
 
 
+def full_clusters(df: DataFrame, cols: Sequence[str], k: int, id_col: str, by: str, seed: int = 1) -> DataFrame:
+    """``df`` with the number of each row's cluster, of which none is empty if ``k`` rows exist.
+
+    Clusters are numbered from 0 by ascending mean of ``by``. Rows with a null, NaN or infinite
+    measure are left out. Where the rows have fewer than ``k`` different places, k-means
+    leaves clusters empty; the rows farthest from their centre then form one each (ties to the smaller ``id_col``).
+    """
+    clean = finite_rows(df, cols)
+    if clean.isEmpty():
+        return clean.withColumn(CLUSTER, F.lit(0))
+    fit = fit_kmeans(clean, cols, k, seed)
+    fit.release()
+    scaled = [fit.scaling.scaled(c) for c in cols]
+    assigned = clean.withColumn(CLUSTER, nearest_center(scaled, fit.centers))
+    used = [r[0] for r in assigned.select(CLUSTER).distinct().collect()]
+    if len(used) < k:
+        distance = F.least(*(sum((x - c) * (x - c) for x, c in zip(scaled, center)) for center in fit.centers), F.lit(None))
+        inner = Window.partitionBy(CLUSTER).orderBy("_apart", id_col)
+        # The row nearest to each centre stays, so no cluster is emptied for another.
+        moved = (assigned.withColumn("_apart", distance).withColumn("_place", F.row_number().over(inner))
+                 .where("_place > 1").orderBy(F.desc("_apart"), id_col).limit(k - len(used)).select(id_col).collect())
+        free = sorted(set(range(k)).difference(used))
+        for number, (key,) in zip(free, moved):
+            assigned = assigned.withColumn(CLUSTER, F.when(F.col(id_col) == F.lit(key), number).otherwise(F.col(CLUSTER)))
+    means = sorted((r[1], r[0]) for r in assigned.groupBy(CLUSTER).agg(F.avg(by)).collect())
+    number = F.create_map(*(F.lit(x) for i, (_, old) in enumerate(means) for x in (old, i)))
+    return assigned.withColumn(CLUSTER, number[F.col(CLUSTER)])
+
+
+def save_fit(fit: ClusterFit, spark: SparkSession, path: str) -> None:
+    """Store the centres of a clustering and the ranges it was scaled with in a new folder."""
+    ranges = list(zip(fit.cols, fit.scaling.mins, fit.scaling.maxs))
+    row = ([tuple(r) for r in ranges], [list(c) for c in fit.centers], fit.cost)
+    spark.createDataFrame([row], FIT_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def load_fit(spark: SparkSession, path: str) -> ClusterFit:
+    """A clustering stored by :func:`save_fit`. It assigns rows of other tables; its own rows are not stored."""
+    row = spark.read.schema(FIT_SCHEMA).parquet(path).first()
+    cols, mins, maxs = zip(*row.ranges)
+    return ClusterFit(MinMaxScaling(cols, mins, maxs), [tuple(c) for c in row.centers], None, row.cost)
+
+
 def center_means(assigned: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
     """Mean of every column per cluster, renumbered 0..k-1 by ascending means.
 

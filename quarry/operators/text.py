@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
@@ -121,3 +121,39 @@ def bracket_audit(df: DataFrame, col: str = "line", by: Sequence[str] = ()) -> D
         F.count(c).alias("n_rows"),
         F.count_if(c.isNotNull() & ~bracket_balanced(c)).cast("bigint").alias("n_unbalanced"),
     )
+
+
+def keywords(df: DataFrame, source: str = "source", col: str = "line", n: int = 10) -> DataFrame:
+    """The ``n`` words that best characterise each source: ``source, rank, word, n, weight``.
+
+    A word weighs its occurrences in the source times ln((N + 1) / (d + 1)), where d of all
+    N sources hold it, rounded half up to 6 decimals; ties go to the smaller word. Words are counted inside
+    every task first, so a source with a large share of the lines is no heavier than its vocabulary.
+    """
+    sources = df.select(source).distinct().count()
+    counts = word_counts(df, col, by=[source], keep_empty=False)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    weight = F.round(F.col("n") * F.log(F.lit(float(sources + 1)) / (F.col("d") + 1)), 6)
+    order = Window.partitionBy(source).orderBy(F.desc("weight"), "word")
+    return (counts.join(spread, "word").withColumn("weight", weight)
+                  .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+                  .select(source, "rank", "word", "n", "weight"))
+
+
+def common_phrases(df: DataFrame, share: float = 0.001, col: str = "line") -> DataFrame:
+    """Two-word phrases that make up at least ``share`` of all phrases: ``word_1, word_2, n``.
+
+    Spark's frequent-items sketch keeps a fixed number of counts per task, however many
+    different phrases there are. A phrase at the threshold is never missed; one below nine tenths of it is never
+    reported; and ``n`` is too high by at most a tenth of the threshold.
+    """
+    words = space_tokens(F.coalesce(F.col(col), F.lit("")), keep_empty=False)
+    pairs = F.transform(F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))),
+                        lambda word, i: F.concat_ws(" ", F.get("words", i), word))
+    phrases = df.select(words.alias("words")).select(F.explode(pairs).alias("phrase"))
+    # The sketch's error is 3.5 / size of its table, of which up to three quarters are in use.
+    tracked, most = int(40 / share), int(1.2 / share)
+    found = phrases.agg(F.expr(f"approx_top_k(phrase, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    top = found.select("total", F.inline("top")).where(F.col("count") >= share * F.col("total"))
+    return top.select(F.split_part("item", F.lit(" "), F.lit(1)).alias("word_1"),
+                      F.split_part("item", F.lit(" "), F.lit(2)).alias("word_2"), F.col("count").alias("n"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from quarry.operators.clustering import (
     assignments,
     cluster_centers,
+    fit_kmeans,
     lowest_label_centers,
+    save_fit,
     scaled_centers,
     silhouette,
     silhouette_sweep,
@@ -36,6 +38,13 @@ def complete_plane(plane: DataFrame) -> DataFrame:
     return plane.where(F.col("point_id").isNotNull() & F.col("LABEL").isNotNull())
 
 
+def store_plane_clusters(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the k = 5 clustering of the clean 2-D points and store it in the new folder ``path``."""
+    fit = fit_kmeans(complete_plane(load_plane(spark, data_dir)), PLANE, K)
+    fit.release()
+    save_fit(fit, spark, path)
+
+
 def cluster_centers_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """k = 5 centres of the clean 2-D points, in original units."""
     return cluster_centers(complete_plane(load_plane(spark, data_dir)), PLANE, K)

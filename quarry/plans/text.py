@@ -21,7 +21,9 @@ from quarry.operators.ranking import top_n
 from quarry.operators.text import (
     approx_vocabulary,
     bracket_audit,
+    common_phrases,
     corpus_stats,
+    keywords,
     filter_words,
     lines_with_digits,
     tokenize,
@@ -195,6 +197,16 @@ def text_top_five_letter_word(spark: SparkSession, data_dir: str) -> DataFrame:
                      length=FIVE, exclude=EXCLUDED, keep_empty=True, rank_col=None)
 
 
+def text_keywords_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words of every file that are frequent in it and rare in the others."""
+    return keywords(load_lines(spark, data_dir), "source", "line", n=10)
+
+
+def text_common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word phrases that make up at least a thousandth of all, counted in bounded memory."""
+    return common_phrases(load_lines(spark, data_dir), share=0.001)
+
+
 def text_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent non-empty words."""
     return top_words(load_lines(spark, data_dir), "line", n=20, keep_empty=False)
@@ -324,3 +336,13 @@ FROM p GROUP BY source
 LINE_SCAN_SQL = """
 SELECT line FROM text_lines WHERE starts_with(source, 'articles/')
 """
+
+KEYWORDS_SQL = f"""
+WITH t AS ({_TOKENS_SQL}), w AS (SELECT source, unnest(tokens) AS word FROM t),
+c AS (SELECT source, word, COUNT(*) AS n FROM w WHERE word <> '' GROUP BY source, word),
+d AS (SELECT word, COUNT(*) AS d FROM c GROUP BY word),
+v AS (SELECT source, word, n, round(n * ln(((SELECT COUNT(DISTINCT source) FROM text_lines) + 1) / (d + 1)), 6) AS weight
+      FROM c JOIN d USING (word))
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY weight DESC, word) AS INTEGER) AS rank, word, n, weight
+FROM v QUALIFY rank <= 10
+"""

@@ -8,10 +8,11 @@ Temperatures are compared as numbers with NaN skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import iso_year
+from quarry.functions.dates import iso_day, iso_year
+from quarry.functions.numeric import is_finite
 from quarry.operators.aggregates import extremes, yearly_summary
 from quarry.operators.ranking import first_rows
 from quarry.session import work_dir
@@ -80,6 +81,56 @@ def first_records(weather: DataFrame, n: int = 3) -> DataFrame:
     return first_rows(weather.select(*WEATHER_COLUMNS), n, order)
 
 
+def dated(weather: DataFrame, *measures: str) -> DataFrame:
+    """``station``, its ``day`` and ``measures``, for rows with a real day and finite measures."""
+    day = F.struct("station", iso_day("date").alias("day"), *measures)
+    # The filter cannot pass `inline`, so the date is parsed once per row.
+    rows = weather.select(F.inline(F.array(day))).where(F.col("day").isNotNull())
+    for measure in measures:
+        rows = rows.where(is_finite(measure))
+    return rows
+
+
+def station_trend(weather: DataFrame) -> DataFrame:
+    """How fast every station's temperature changes: ``station, n_rows, trend``.
+
+    A row's temperature is the mean of its minimum and maximum, less the station's mean for
+    that calendar month, which removes the seasons. ``trend`` is the slope of the least-squares line
+    through these values, in degrees per 365.25 days; null if all rows fall on one day.
+
+    Twelve sums per station are enough: taking the month's mean from the temperatures leaves
+    the month's own co-variation of temperature and day.
+    """
+    day, temperature = F.unix_date("day").alias("x"), ((F.col("temperaturemin") + F.col("temperaturemax")) / 2).alias("y")
+    rows = dated(weather, "temperaturemin", "temperaturemax").select("station", F.month("day").alias("month"), day, temperature)
+    months = rows.groupBy("station", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("x"), F.sum(F.col("x").cast("long") * F.col("x")).alias("xx"),
+        (F.covar_pop("x", "y") * F.count(F.lit(1))).alias("xy"))
+    # n * sum(x^2) - sum(x)^2 is exact, and zero only if all days are the same.
+    spread = F.sum("n").cast("decimal(19,0)") * F.sum("xx") - F.sum("x").cast("decimal(19,0)") * F.sum("x")
+    return months.groupBy("station").agg(
+        F.sum("n").alias("n_rows"),
+        F.when(spread > 0, 365.25 * F.sum("xy") * F.sum("n") / spread.cast("double")).alias("trend"))
+
+
+def cold_spells(weather: DataFrame, frost: float = 32.0) -> DataFrame:
+    """The longest run of consecutive days with frost of every station:
+    ``station, first_day, last_day, n_days, lowest``.
+
+    A day has frost if any of its readings is below ``frost``. Of equally long runs the
+    earliest counts. Readings are reduced to one row per day before the window sorts them.
+    """
+    cold = (dated(weather, "temperaturemin").where(F.col("temperaturemin") < frost)
+            .groupBy("station", "day").agg(F.min("temperaturemin").alias("low")))
+    # Days of one run are as far from their place in the station's order as each other.
+    place = F.row_number().over(Window.partitionBy("station").orderBy("day"))
+    spells = (cold.withColumn("run", F.unix_date("day") - place).groupBy("station", "run")
+              .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                   F.count(F.lit(1)).cast("int").alias("n_days"), F.min("low").alias("lowest")))
+    best = F.max_by(F.struct("first_day", "last_day", "n_days", "lowest"), F.struct("n_days", -F.unix_date("first_day")))
+    return spells.groupBy("station").agg(best.alias("best")).select("station", "best.*")
+
+
 def export_report(report: DataFrame, path: str) -> None:
     """Write a yearly report as headerless CSV into a new folder.
 
@@ -96,6 +147,16 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 # Jobs over the tables of a data folder.
 
+def weather_station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast every station's temperature rises or falls, with the seasons removed."""
+    return station_trend(load_weather(spark, data_dir))
+
+
+def weather_cold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of consecutive days with frost of every station."""
+    return cold_spells(load_weather(spark, data_dir))
+
+
 def weather_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: lowest minimum, highest maximum, record count, mean wind speed (half up, 2
     decimals); invalid dates form a null year."""
@@ -214,3 +275,33 @@ ORDER BY station NULLS FIRST, date NULLS FIRST, temperaturemin NULLS FIRST,
          snowdepth NULLS FIRST, avgwindspeed NULLS FIRST, fastest2minwindspeed NULLS FIRST
 LIMIT 3
 """
+
+# Weather rows with a real day.
+_DATED_SQL = r"""
+SELECT station, temperaturemin, temperaturemax,
+       CASE WHEN regexp_matches(regexp_replace(date, '^\s+|\s+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN CAST(try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') AS DATE) END AS day
+FROM weather_days
+"""
+
+STATION_TREND_SQL = f"""
+WITH valid AS (
+  SELECT station, day, (temperaturemin + temperaturemax) / 2 AS t FROM ({_DATED_SQL})
+  WHERE day IS NOT NULL AND isfinite(temperaturemin) AND isfinite(temperaturemax)),
+anomalies AS (
+  SELECT station, day - DATE '2020-01-01' AS x, t - AVG(t) OVER (PARTITION BY station, month(day)) AS y FROM valid)
+SELECT station, COUNT(*) AS n_rows, CASE WHEN MIN(x) < MAX(x) THEN 365.25 * regr_slope(y, x) END AS trend
+FROM anomalies GROUP BY station
+"""
+
+COLD_SPELLS_SQL = f"""
+WITH cold AS (
+  SELECT station, day, MIN(temperaturemin) AS low FROM ({_DATED_SQL})
+  WHERE day IS NOT NULL AND isfinite(temperaturemin) AND temperaturemin < 32 GROUP BY station, day),
+spells AS (
+  SELECT station, MIN(day) AS first_day, MAX(day) AS last_day, CAST(COUNT(*) AS INTEGER) AS n_days, MIN(low) AS lowest
+  FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INTEGER) AS run FROM cold)
+  GROUP BY station, run)
+SELECT station, first_day, last_day, n_days, lowest FROM spells
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY n_days DESC, first_day) = 1
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import work_dir
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -19,3 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written into the shared work folder and read back, so that jobs reading it often compute it once.
+
+    Unlike a cache it outlives lost executors.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.dates import day_from_text
-from quarry.functions.numeric import exact_product
+from quarry.functions.numeric import is_finite
 from quarry.functions.text import space_tokens
+from quarry.operators.aggregates import exact_total, has_revenue, revenue_parts
+from quarry.operators.clustering import CLUSTER, ClusterFit
+from quarry.operators.features import finite_rows
 from quarry.operators.ranking import top_n
 from quarry.plans.weather import yearly_report
-from quarry.sources.csv import write_csv
+from quarry.sources.csv import parse_csv_lines, write_csv
 from quarry.sources.ownership import claim_output
 from quarry.sources.paths import exists, partition_values
 
@@ -47,11 +50,10 @@ def _trigger(writer, available_now: bool, interval: str | None):
 def running_daily_revenue(lines: DataFrame) -> DataFrame:
     """Streaming revenue per day: exact sums, one state row per day."""
     day = day_from_text("orderdate")
-    rev = exact_product("quantityordered", "priceeach")
-    return (lines.select(day.alias("order_day"), rev.alias("_rev"))
-                 .where(F.col("order_day").isNotNull() & F.col("_rev").isNotNull())
+    return (lines.select(day.alias("order_day"), *revenue_parts())
+                 .where(F.col("order_day").isNotNull() & has_revenue())
                  .groupBy("order_day")
-                 .agg(F.sum("_rev").alias("_total")))
+                 .agg(exact_total("exact", "large").alias("_total")))
 
 
 def start_daily_revenue(lines: DataFrame, checkpoint: str, table_path: str,
@@ -120,6 +122,54 @@ def start_best_days(lines: DataFrame, checkpoint: str, ranking_path: str,
     return _trigger(writer, available_now, interval).start()
 
 
+def start_weekly_revenue(lines: DataFrame, checkpoint: str, table_path: str, open_days: int = 35,
+                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep the revenue of every week, Monday to Sunday, of a stream of order lines up to date.
+
+    A week closes ``open_days`` after its Monday, at 00:00 UTC. A line counts if its ``arrived_at`` is
+    before that; a later one, or one without ``arrived_at``, goes unchanged to ``<table_path>/late``. Every trigger adds its sums to
+    ``<table_path>/weeks`` under its batch id, so a repeated trigger replaces its own sums. No state is
+    kept between triggers: whether a line is late follows from the line alone, and the
+    order and the cut of the files do not matter. :func:`weekly_revenue` reads the result.
+    """
+    claim_output(lines.sparkSession, table_path, checkpoint)
+    columns = lines.columns
+    valued = lines.select("*", day_from_text("orderdate").alias("_day"))
+    valued = valued.withColumn("week_start", F.date_trunc("week", "_day").cast("date"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        valid = batch.where(F.col("week_start").isNotNull() & F.col("quantityordered").isNotNull() & is_finite("priceeach"))
+        closes = F.unix_date("week_start").cast("long") * 86400 + open_days * 86400
+        in_time = F.coalesce(F.unix_micros("arrived_at") < closes * 1_000_000, F.lit(False))
+        (valid.where(in_time).select("week_start", *revenue_parts()).groupBy("week_start")
+         .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("exact").alias("exact"), F.sum("large").alias("large"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{table_path}/weeks/batch_id={epoch_id}"))
+        valid.where(~in_time).select(*columns).write.mode("overwrite").parquet(f"{table_path}/late/batch_id={epoch_id}")
+
+    writer = valued.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def weekly_revenue(spark: SparkSession, table_path: str) -> DataFrame:
+    """The weeks that :func:`start_weekly_revenue` has seen: ``week_start, n_lines, revenue``."""
+    return (spark.read.parquet(f"{table_path}/weeks").groupBy("week_start")
+                 .agg(F.sum("n_lines").alias("n_lines"), exact_total("exact", "large").alias("revenue")))
+
+
+def start_cluster_scoring(lines: DataFrame, fit: ClusterFit, schema: str, checkpoint: str, table_path: str,
+                          available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Append every point of arriving CSV lines to a Parquet table with the number of its nearest cluster.
+
+    ``fit`` is a stored clustering (:func:`quarry.operators.clustering.load_fit`); new points change
+    neither its centres nor its scaling. Records that do not fit ``schema``, header lines among them, and
+    those without a finite coordinate are dropped.
+    """
+    points = finite_rows(parse_csv_lines(lines, schema), fit.cols)
+    other = [c for c in points.columns if c not in fit.cols]
+    scored = fit.assign(points, keep=other).select(*points.columns, CLUSTER)
+    return start_ingest(scored, checkpoint, table_path, available_now, interval)
+
+
 def to_console(aggregated: DataFrame, checkpoint: str, rows: int = 20,
                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Print an aggregated stream's whole current result after every update.
