@@ -53,25 +53,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
 
 def _draw(seed: Column) -> Column:
     """A number from 0 to 1 for a document, always the same for one id and seed."""
-    return F.pmod(F.xxhash64("doc_id", seed), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return F.pmod(F.xxhash64("own.doc_id", seed), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5,
-          most_rate: float = 2.0) -> DataFrame:
-    """How often to take every document: ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``.
+def _sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words; whole texts are read here and nowhere else."""
+    return written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
 
-    Reads ``doc_id``, ``text`` and ``source``; further columns of ``docs`` are
-    kept unless they have one of these names. Texts without words are taken at
-    their source's rate like any other. Rows that share an id share their luck.
-    """
-    made = ["size", "source_size", "target", "copies"]
-    docs = docs.drop(*made).withColumn("size", word_count(F.col("text")))
-    slim = written(docs.select("doc_id", "source", "size"), "document-sizes")
+
+def _with_copies(docs: DataFrame, slim: DataFrame, weights: Sequence[float], total_share: float, most_rate: float) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``copies``, which follow from the sizes ``slim`` of all documents."""
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     # Written, the targets have a known size: Spark broadcasts them if they are small.
     targets = written(source_targets(sizes, weights, total_share, most_rate), "source-targets")
     same = F.col("own.source").eqNullSafe(F.col("of.source"))
-    share = F.col("rate") - F.floor("rate")
+    rate = F.col("of.rate")
+    share = rate - F.floor(rate)
     extra = [F.sum(F.when(_draw(F.lit(i)) < share, F.col("size")).otherwise(0)).alias(f"extra_{i}")
              for i in range(SEEDS)]
     drawn = (slim.alias("own").join(targets.alias("of"), same)
@@ -81,6 +78,24 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: fl
                                     for i in range(SEEDS))))
     chosen = written(drawn.select("source", "source_size", "target", "rate", nearest["seed"].alias("seed")),
                      "source-seeds")
-    copies = F.floor("rate") + (_draw(F.col("seed")) < share).cast("int")
+    copies = F.floor(rate) + (_draw(F.col("of.seed")) < share).cast("int")
     return (docs.alias("own").join(chosen.alias("of"), same)
             .select("own.*", "of.source_size", "of.target", copies.cast("long").alias("copies")))
+
+
+def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5,
+          most_rate: float = 2.0) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``copies``, how often to take every document.
+
+    Reads ``doc_id``, ``text`` and ``source``; further columns of ``docs`` are
+    kept unless they have one of the new names. Texts without words are taken at
+    their source's rate like any other. Rows that share an id share their luck.
+    """
+    return _with_copies(docs.drop("source_size", "target", "copies"), _sizes(docs), weights, total_share, most_rate)
+
+
+def mixed_sizes(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5,
+                most_rate: float = 2.0) -> DataFrame:
+    """The same for ``doc_id``, ``source`` and ``size`` (in words) alone, which reads the texts once."""
+    slim = _sizes(docs)
+    return _with_copies(slim, slim, weights, total_share, most_rate)

@@ -89,7 +89,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, project
     Scores are exact cosines of the original vectors. Every row is indexed. A true
     neighbour is missed with a probability of 1 - ``chance`` at most, less where
     a shard of the table holds few near rows. Vectors that are null, empty, zero or
-    not finite take no part. ``is_query`` is a condition on ``id``.
+    not finite take no part. ``is_query`` is a condition on ``id``. A repeated row is found as often as it
+    occurs, but asked once. An empty table gives no rows.
     """
     whole = finite_vectors(vectors, id_column, column).where(F.exists("vector", lambda x: x != 0))
     return search(whole, is_query, k, nearest(k, projections, chance, seed), "double")

@@ -87,16 +87,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, grid: int = 8) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has ``doc_id``, ``start`` and ``length`` (1 to ``capacity``);
-    further columns are kept. Lengths are rounded up to ``grid`` for the plan
+    further columns are kept, but for any with the names added here. Lengths are rounded up to ``grid`` for the plan
     only: pieces lie without gaps in a sequence, and the padding comes last. An
     empty table stays empty. Repeated rows are packed as pieces of their own.
     """
     units = -(-capacity // grid)
     size_class = F.least(F.ceil(F.col("length") / grid), F.lit(units)).cast("long")
-    kept = written(pieces.withColumn("size_class", size_class), "pieces")
-    histogram = sorted((r[0], r[1]) for r in kept.groupBy("size_class").count().collect())
+    own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    kept = written(pieces.select(*own).withColumn("_class", size_class), "pieces")
+    histogram = sorted((r[0], r[1]) for r in kept.groupBy("_class").count().collect())
     if not histogram:
-        return kept.drop("size_class").withColumns({"sequence_id": F.lit(0).cast("long"),
+        return kept.drop("_class").withColumns({"sequence_id": F.lit(0).cast("long"),
                                                     "offset": F.lit(0).cast("long")})
     places = Places(*(np.array(x, np.int64) for x in zip(*histogram)), units)
 
@@ -105,12 +106,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, grid: int = 8) -> DataFrame:
         found = places(np.asarray(classes), np.asarray(position))
         return pa.StructArray.from_arrays([pa.array(x) for x in found], names=["sequence_id", "slot"])
 
-    ranked = numbered(kept, ["size_class", "doc_id", "start"], "position")
-    ranked = ranked.withColumn("place", placed("size_class", "position"))
-    before = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return (ranked.select(*pieces.columns, "place.sequence_id", "place.slot")
+    ranked = numbered(kept, ["_class", "doc_id", "start"], "_position")
+    ranked = ranked.withColumn("_place", placed("_class", "_position"))
+    before = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranked.select(*own, "_place.sequence_id", F.col("_place.slot").alias("_slot"))
             .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long"))
-            .drop("slot"))
+            .drop("_slot"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:

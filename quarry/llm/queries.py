@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.language import language, train_language
-from quarry.llm.mixing import mixed
+from quarry.llm.mixing import mixed_sizes
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.phrases import collocations
@@ -59,7 +59,7 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half times all words takes."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
-    return mixed(docs, weights=(5, 2, 1), total_share=1.5, most_rate=2.0) \
+    return mixed_sizes(docs, weights=(5, 2, 1), total_share=1.5, most_rate=2.0) \
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 

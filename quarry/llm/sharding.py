@@ -64,16 +64,18 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, by: str
 
     Row counts of shards differ by one at most. Equal places on the curve are
     ordered by ``by``. All columns of ``docs`` are sorted along, so give the
-    identifier and what is needed, and join large texts back afterwards.
+    identifier and what is needed, and join large texts back afterwards. Columns of
+    ``docs`` named ``shard`` or ``slot`` are replaced. An empty table stays empty, and
+    repeated rows have places of their own.
     """
     @F.arrow_udf("long")
     def curve(*cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(np.stack([np.asarray(c) for c in cells], axis=1), BITS))
 
-    placed = docs.withColumn("curve", curve(*(_cell(docs, d) for d in dimensions)))
-    ranked = numbered(placed, ["curve", by], "place")
+    placed = docs.withColumn("_curve", curve(*(_cell(docs, d) for d in dimensions)))
+    ranked = numbered(placed, ["_curve", by], "_place")
     total = ranked.count()
-    shard = F.expr(f"(place * {shards}) div {max(total, 1)}")
+    shard = F.expr(f"(_place * {shards}) div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (ranked.withColumn("shard", shard.cast("int")).withColumn("slot", (F.col("place") - first).cast("long"))
-            .drop("place", "curve"))
+    return (ranked.withColumn("shard", shard.cast("int")).withColumn("slot", (F.col("_place") - first).cast("long"))
+            .drop("_place", "_curve"))

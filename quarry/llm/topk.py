@@ -12,6 +12,8 @@ from quarry.llm.vectors import finite_vectors, search
 def best_products(k: int):
     """One tile of queries times one shard, and a partial selection of each row of the product."""
     def best(query_ids, queries, ids, matrix):
+        order = np.argsort(ids, kind="stable")  # of equal scores, the first ones have the smaller ids
+        ids, matrix = ids[order], matrix[order]
         largest = np.abs(queries).max(initial=0) * np.abs(matrix).max(initial=0) * queries.shape[1]
         found = []
         for at in range(0, len(query_ids), 256):
@@ -23,7 +25,13 @@ def best_products(k: int):
             keep = min(k, len(ids))
             scores = np.where(other, scores, lowest)
             bound = np.partition(scores, len(ids) - keep, axis=1)[:, len(ids) - keep]
-            row, column = np.nonzero((scores >= bound[:, None]) & other)
+            hits = (scores >= bound[:, None]) & other
+            many = np.flatnonzero(hits.sum(axis=1) > k)
+            if len(many):  # keep no more of the lowest score than there is room for
+                lowest = scores[many] == bound[many, None]
+                above = (hits[many] & ~lowest).sum(axis=1, keepdims=True)
+                hits[many] &= ~lowest | (np.cumsum(lowest & hits[many], axis=1) <= k - above)
+            row, column = np.nonzero(hits)
             found.append((own[row], ids[column], scores[row, column].astype(np.int64)))
         return tuple(np.concatenate(x) for x in zip(*found))
     return best
@@ -35,7 +43,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
 
     Components x count as the integer floor(``scale`` * x), so the scores are
     exact (while they fit a long). Vectors that are null, empty or not finite
-    take no part. ``is_query`` is a condition on ``id``.
+    take no part. ``is_query`` is a condition on ``id``. A repeated row is found as often as it
+    occurs, but asked once. An empty table gives no rows.
     """
     whole = finite_vectors(vectors, id_column, column) \
         .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))

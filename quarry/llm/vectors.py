@@ -63,7 +63,7 @@ def search(vectors: DataFrame, is_query: Column, k: int,
     same dimension are compared.
     """
     shards = vectors.mapInArrow(lambda batches: _blocks(batches, SHARD), BLOCK)
-    queries = vectors.where(is_query)
+    queries = vectors.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
     total, asked = vectors.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     tiles, width = max(1, -(-asked // TILE)), max(LANES, total // (4 * SHARD))
     grouped = queries.repartition(tiles, F.pmod(F.xxhash64("id"), F.lit(tiles)))

@@ -140,7 +140,8 @@ def test_components_of_a_long_path(spark):
 
 def test_mixing_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", None][i % 3]) for i in range(3000)]
-    got = mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    from quarry.llm.mixing import mixed_sizes
+    got = mixed_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     sums = got.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")), F.first("target"), F.first("source_size")).collect()
     assert all(abs(taken - target) < 0.01 * target and target <= 2 * size for _, taken, target, size in sums)
     assert sum(r[2] for r in sums) == pytest.approx(1.5 * sum(r[3] for r in sums))
@@ -230,3 +231,44 @@ def test_languages_are_learnt_from_1500_documents_each(spark, monkeypatch):
     table = spark.range(2100).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("en").alias("lang"))
     train_language(table)
     assert 1000 < sum(used) == table.where(in_learning_part(F.col("doc_id"))).count() < 1500
+
+
+def test_mixing_targets_equal_the_rule(spark):
+    from quarry.llm.mixing import mixed_sizes
+    # Sizes a 60, b 200, c 40, d 10, none 300, z 0: the weights 5, 2, 1 repeat.
+    sizes = {"a": 60, "b": 200, "c": 40, "d": 10, "z": 0, None: 300}
+    rows = [(i, "w " * (n // 10), s, 7.0, "own") for s, n in sizes.items() for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, rate double, seed string")
+    weight = dict(zip(["a", "b", "c", "d", "z", None], [5, 2, 1, 5, 2, 1]))
+    target, open_sources, left = {}, set(sizes), 1.5 * sum(sizes.values())
+    while True:  # hand out what is left by weight until no source gets more than twice its size
+        share = {s: left * weight[s] / sum(weight[o] for o in open_sources) for s in open_sources}
+        full = {s for s in open_sources if share[s] > 2 * sizes[s]}
+        if not full:
+            target |= share
+            break
+        target |= {s: 2 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+        open_sources -= full
+    for table in (mixed(docs), mixed_sizes(docs)):
+        got = {r.source: r.target for r in table.select("source", "target").distinct().collect()}
+        assert got == pytest.approx(target)
+    assert mixed(docs).columns == [*docs.columns, "source_size", "target", "copies"]
+
+
+def test_operators_keep_columns_with_clashing_names(spark):
+    from quarry.llm.packing import pack_pieces
+    docs = spark.createDataFrame([(i, "en", 5, 6) for i in range(9)], "doc_id long, lang string, place int, curve int")
+    assert {(r.place, r.curve) for r in hilbert_shards(docs, ["lang"], 2).collect()} == {(5, 6)}
+    pieces = spark.createDataFrame([(i, 0, 8, 7, 8) for i in range(9)], "doc_id long, start long, length long, position int, slot int")
+    assert {(r.position, r.slot, r.sequence_id) for r in pack_pieces(pieces, 24).collect()} == {(7, 8, i) for i in range(3)}
+    assert pack_pieces(pieces.limit(0), 24).count() == 0 == hilbert_shards(docs.limit(0), ["lang"], 2).count()
+
+
+def test_searches_with_equal_and_repeated_vectors(spark):
+    rows = [(i, [1.0, 1.0]) for i in range(40)] + [(0, [1.0, 1.0]), (7, [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for find in (top_products, nearest_neighbours):
+        got = sorted((r.rank, r.vec_id) for r in find(vectors, F.col("id") == 0).collect())
+        assert got == [(i, i) for i in range(1, 6)]
+        assert find(vectors.limit(0), F.col("id") == 0).count() == 0
