@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.clustering import (
+    CLUSTER,
     assignments,
     cluster_centers,
     fit_kmeans,
@@ -19,7 +20,7 @@ from quarry.operators.clustering import (
     silhouette,
     silhouette_sweep,
 )
-from quarry.operators.features import drop_incomplete
+from quarry.operators.features import drop_incomplete, finite_rows
 from quarry.plans.points import (
     PLANE,
     SPACE,
@@ -38,6 +39,29 @@ def complete_plane(plane: DataFrame) -> DataFrame:
     return plane.where(F.col("point_id").isNotNull() & F.col("LABEL").isNotNull())
 
 
+def reviewed_labels(plane: DataFrame, k: int = K) -> DataFrame:
+    """``point_id, LABEL, predicted, verdict`` of every point with finite coordinates.
+
+    Points are clustered by where they lie, and ``predicted`` is the more frequent of the clear labels
+    'Ok' and 'Fail' in a point's cluster ('Ok' if both or neither). The verdict on an unclear
+    label is 'filled'; on a clear one 'kept', or 'doubtful' if it differs from ``predicted``.
+    """
+    placed = finite_rows(plane, PLANE).select("point_id", "LABEL", *PLANE)
+    clear = F.coalesce(F.col("LABEL").isin("Ok", "Fail"), F.lit(False))
+    fails = F.lit(False)
+    labelled = complete_plane(placed)
+    if not labelled.isEmpty():
+        fit = fit_kmeans(labelled, PLANE, k)
+        fit.release()
+        placed = fit.assign(placed, keep=["point_id", "LABEL"])
+        more_fail = F.count_if(F.col("LABEL") == "Fail") > F.count_if(F.col("LABEL") == "Ok")
+        clusters = placed.where(clear).groupBy(CLUSTER).agg(more_fail.alias("fails")).where("fails").collect()
+        fails = F.col(CLUSTER).isin([r[CLUSTER] for r in clusters])
+    predicted = F.when(fails, "Fail").otherwise("Ok")
+    verdict = F.when(~clear, "filled").when(F.col("LABEL") != predicted, "doubtful").otherwise("kept")
+    return placed.select("point_id", "LABEL", predicted.alias("predicted"), verdict.alias("verdict"))
+
+
 def store_plane_clusters(spark: SparkSession, data_dir: str, path: str) -> None:
     """Fit the k = 5 clustering of the clean 2-D points and store it in the new folder ``path``."""
     fit = fit_kmeans(complete_plane(load_plane(spark, data_dir)), PLANE, K)
@@ -86,3 +110,8 @@ def cluster_dirty_csv_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     records = validate_point_lines(load_point_csv(spark, data_dir))
     complete = drop_incomplete(records, ["a", "b", "LABEL"])
     return cluster_centers(complete, PLANE, K)
+
+
+def points_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unclear labels of the 2-D points filled in, and those that contradict their surroundings marked."""
+    return reviewed_labels(load_plane(spark, data_dir))

@@ -8,6 +8,8 @@ Temperatures are compared as numbers with NaN skipped.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from quarry.functions.dates import iso_day, iso_year
 from quarry.functions.numeric import is_finite
 from quarry.operators.aggregates import extremes, yearly_summary
 from quarry.operators.ranking import first_rows
+from quarry.operators.regression import fit_linear
 from quarry.session import work_dir
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.schemas import WEATHER_SCHEMA, YEARLY_REPORT_SCHEMA
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 WEATHER_COLUMNS = ["station", "date", "temperaturemin", "temperaturemax", "precipitation",
                    "snowfall", "snowdepth", "avgwindspeed", "fastest2minwindspeed"]
@@ -131,6 +134,48 @@ def cold_spells(weather: DataFrame, frost: float = 32.0) -> DataFrame:
     return spells.groupBy("station").agg(best.alias("best")).select("station", "best.*")
 
 
+def daily_features(weather: DataFrame) -> DataFrame:
+    """``station, day, actual`` (the day's highest reading) and what the station's earlier days say about it.
+
+    ``last`` is the latest value before, ``week`` the mean of up to seven before, and ``season`` the mean
+    of all earlier values of the same calendar month (of ``week``, if there are none). All are null
+    on a station's first day. Readings are reduced to one row per day before the windows sort them.
+    """
+    days = dated(weather, "temperaturemax").groupBy("station", "day").agg(F.max("temperaturemax").alias("actual"))
+    before = Window.partitionBy("station").orderBy("day")
+    month = Window.partitionBy("station", F.month("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (days.withColumns({"last": F.lag("actual").over(before),
+                              "week": F.avg("actual").over(before.rowsBetween(-7, -1)),
+                              "season": F.avg("actual").over(month)})
+                .withColumn("season", F.coalesce("season", "week")))
+
+
+def next_day_forecast(weather: DataFrame) -> DataFrame:
+    """Forecasts of the highest temperature one day ahead, for the latest year: ``station, day, actual, prediction``.
+
+    A least-squares line over :func:`daily_features`, fitted on all days before that year, weighs
+    the last day, the last week and the season. Where there is nothing to fit, the last week's mean is the
+    forecast. A station without an earlier day gets the mean of all stations' earlier days, and null if there are none.
+    """
+    days = stored(daily_features(weather), "weather-features")
+    year = F.lit(days.agg(F.max(F.year("day"))).first()[0]).cast("int")
+    past, tested = days.where(F.year("day") < year), days.where(F.year("day") == year)
+    forecast = F.col("week")
+    try:
+        line = fit_linear(past, ["last", "week", "season"], "actual")
+        if all(map(math.isfinite, (line.intercept, *line.coefficients))):
+            forecast = line.prediction()
+    except ValueError:  # too few different values before the latest year
+        pass
+    # One row for all the past and one per day of the latest year, so a single window holds them.
+    totals = (days.groupBy(F.greatest("day", F.make_date(year - 1, F.lit(12), F.lit(31))).alias("day"))
+                  .agg(F.sum("actual").alias("total"), F.count("actual").alias("n")))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = totals.select("day", (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("everywhere"))
+    return (tested.join(F.broadcast(everywhere), "day")
+                  .select("station", "day", "actual", F.coalesce(forecast, "everywhere").alias("prediction")))
+
+
 def export_report(report: DataFrame, path: str) -> None:
     """Write a yearly report as headerless CSV into a new folder.
 
@@ -157,6 +202,11 @@ def weather_cold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cold_spells(load_weather(spark, data_dir))
 
 
+def weather_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's highest temperature forecast one day ahead, tried on the latest year."""
+    return next_day_forecast(load_weather(spark, data_dir))
+
+
 def weather_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: lowest minimum, highest maximum, record count, mean wind speed (half up, 2
     decimals); invalid dates form a null year."""

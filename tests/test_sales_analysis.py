@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregates import exact_mean_rounded
 from quarry.operators.clustering import full_clusters
 from quarry.operators.text import common_phrases
-from quarry.plans import retail, sales, weather
+from quarry.plans import clustering, retail, sales, weather
 from quarry.sources.csv import TIMESTAMP_FORMAT
 from quarry.sources.schemas import RETAIL_SCHEMA
 from quarry.streaming import run_until_idle, start_weekly_revenue, stream_csv, weekly_revenue
@@ -125,6 +125,52 @@ def test_cold_spells(spark):
     assert [tuple(r) for r in got] == [("s", dt.date(2019, 12, 31), dt.date(2020, 1, 1), 2, 5.0)]
 
 
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_forecasts_beat_repeating_the_day_before(spark, folder, request):
+    rows = weather.weather_next_day_forecast(spark, request.getfixturevalue(folder)).collect()
+    value = {(r.station, r.day): r.actual for r in rows}
+    assert len(value) == len(rows) and len({r.day.year for r in rows}) == 1
+    pairs = [(r.actual, r.prediction, value[r.station, r.day - dt.timedelta(days=1)]) for r in rows
+             if (r.station, r.day - dt.timedelta(days=1)) in value]
+    error, repeated = (np.mean([abs(p[0] - p[i]) for p in pairs]) for i in (1, 2))
+    assert len(pairs) >= 200 and error <= 0.9 * repeated
+
+
+def test_forecasts_rest_on_earlier_days(spark):
+    start, r = dt.date(2019, 6, 1), np.random.default_rng(3)
+    rows = [(s, str(start + dt.timedelta(days=i)), 0.0, float(r.normal(60, 9))) for s in "ab" for i in range(300)]
+    rows.append(("new", "2020-02-01", 0.0, 50.0))
+    cut = "2020-02-01"
+    changed = [(s, d, low, high + 40 * (d >= cut)) for s, d, low, high in rows]
+    one, two = ({(f.station, str(f.day)): f.prediction for f in weather.next_day_forecast(_weather(spark, x)).collect()}
+                for x in (rows, changed))
+    assert set(one) == {(s, d) for s, d, *_ in rows if d >= "2020"} and None not in one.values()
+    assert all(one[k] == pytest.approx(two[k], abs=1e-9) for k in one if k[1] <= cut)
+    assert one["new", cut] == pytest.approx(np.mean([high for _, d, _, high in rows if d < cut]))
+    first = weather.next_day_forecast(_weather(spark, [("a", "2020-01-01", 0.0, 1.0), ("a", "2020-01-02", 0.0, 5.0)])).collect()
+    assert sorted((f.day.day, f.prediction) for f in first if f.prediction is not None) == [(2, 1.0)] and len(first) == 2
+    assert weather.next_day_forecast(_weather(spark, rows).limit(0)).count() == 0
+
+
+def test_suggestions_do_not_depend_on_blocks(spark, small_dir):
+    lines = retail.load_order_lines(spark, small_dir)
+    whole, cut = (sorted(map(tuple, retail.product_suggestions(lines, block=b).collect())) for b in (10_000, 3))
+    assert whole == cut and whole
+    assert retail.product_suggestions(lines.limit(0)).count() == 0
+
+
+def test_labels_are_filled_in_and_doubted(spark):
+    # Two made-up groups of points, with one wrong and three unclear labels.
+    places = [(0.0, "Ok")] * 5 + [(0.0, "Fail"), (0.0, None), (9.0, "ok")] + [(9.0, "Fail")] * 5 + [(9.0, "Fail "), (float("nan"), "Ok"), (None, None)]
+    points = spark.createDataFrame([(i, a if a is None else a + i / 100, 1.0 + i / 100, label) for i, (a, label) in enumerate(places)],
+                                   "point_id long, a double, b double, LABEL string")
+    got = {r.point_id: (r.predicted, r.verdict) for r in clustering.reviewed_labels(points, k=2).collect()}
+    assert len(got) == 14 and got[0] == ("Ok", "kept") and got[5] == ("Ok", "doubtful") and got[6] == ("Ok", "filled")
+    assert got[7] == got[13] == ("Fail", "filled") and got[8] == ("Fail", "kept")
+    unlabelled = clustering.reviewed_labels(points.withColumn("LABEL", F.lit(None).cast("string"))).collect()
+    assert {(r.predicted, r.verdict) for r in unlabelled} == {("Ok", "filled")} and len(unlabelled) == 14
+
+
 def test_common_phrases_stay_within_their_error(spark, mid_dir):
     lines = spark.read.parquet(f"{mid_dir}/text_lines.parquet")
     exact = Counter()
