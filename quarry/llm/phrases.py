@@ -26,6 +26,10 @@ from quarry.llm.texts import runs, utf8
 # Bytes of text that a task counts at a time, rows of a result batch, and bits of a bitmap.
 TOGETHER, ROWS, BITS = 1 << 23, 1 << 17, 1 << 26
 
+# To find common phrases, hashes are cut to 34 bits: PARTS tables of 2^24 counters each.
+# Counters stop at FULL, so that two of them add up within a byte.
+PARTS, LOW, FULL = 1 << 10, 24, 100
+
 # Texts with A-Z in lower case, tabs as spaces, and full stops for all that ends a piece.
 PLAIN = np.frombuffer(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r",
                                       b"abcdefghijklmnopqrstuvwxyz ........."), np.uint8)
@@ -83,6 +87,43 @@ def phrases_in(hashes: np.ndarray, piece: np.ndarray, known: list[np.ndarray]) -
     return starts, own
 
 
+def packed_counts(hashes: np.ndarray) -> pa.RecordBatch:
+    """How often each hash occurs: per ``part`` the 3 low bytes (``low``) and the count (``n``, a byte) of its hashes."""
+    ordered = np.sort(hashes & np.uint64((PARTS << LOW) - 1))
+    first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    n = np.minimum(np.diff(first, append=len(ordered)), FULL).astype(np.uint8)
+    distinct = ordered[first]
+    low = np.ascontiguousarray(distinct.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+    ends = np.searchsorted(distinct, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(LOW)).astype(np.int32)
+
+    def binary(values: np.ndarray, width: int) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), PARTS, [None, pa.py_buffer(ends * np.int32(width)), pa.py_buffer(values)])
+
+    packed = pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), binary(low, 3), binary(n, 1)],
+                                        names=["part", "low", "n"])
+    return packed.filter(pa.array(np.diff(ends) > 0))
+
+
+def common_places(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The places in a bitmap of hashes that occur ``least`` times, from :func:`packed_counts` in order of ``part``.
+
+    One table of counters at a time is held, whatever the number of hashes.
+    """
+    own, table, enough = None, np.zeros(1 << LOW, np.uint8), min(least, FULL)
+    for batch in batches:
+        places = [np.empty(0, np.int64)]
+        for part, low, n in zip(*(batch[c].to_pylist() for c in ("part", "low", "n"))):
+            if part != own:
+                own = part
+                table.fill(0)
+            at = np.frombuffer(low, np.uint8).reshape(-1, 3) @ np.array([1, 1 << 8, 1 << 16])
+            before = table[at]
+            after = np.minimum(before + np.frombuffer(n, np.uint8), enough).astype(np.uint8)
+            table[at] = after
+            places.append((at[(before < enough) & (after == enough)] + (part << LOW)) % BITS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(places))], names=["place"])
+
+
 def bitmap_of_common(texts: DataFrame, least: int, known: list[np.ndarray]) -> np.ndarray:
     """A bitmap of the hashes of phrases that occur ``least`` times and are a word longer than the longest of ``known``.
 
@@ -91,16 +132,14 @@ def bitmap_of_common(texts: DataFrame, least: int, known: list[np.ndarray]) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, _, piece in words_of(batch["text"]):
-                found = pa.array(phrases_in(hashes_of(words)[words.indices], piece, known)[1]).dictionary_encode()
-                n = np.bincount(found.indices, minlength=len(found.dictionary))
-                yield pa.RecordBatch.from_arrays([pa.array(np.asarray(found.dictionary).view(np.int64)), pa.array(n)],
-                                                 names=["hash", "n"])
-
-    place = F.pmod("hash", F.lit(BITS)) + 1
-    common = texts.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    blocks = (common.where(F.col("n") >= least).select(place.alias("place"))
-              .groupBy(F.bitmap_bucket_number("place").alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+                yield packed_counts(phrases_in(hashes_of(words)[words.indices], piece, known)[1])
+
+    counts = texts.select("text").mapInArrow(count, "part int, low binary, n binary")
+    common = (counts.repartition("part").sortWithinPartitions("part")
+              .mapInArrow(lambda batches: common_places(batches, least), "place long"))
+    place = F.col("place") + 1
+    blocks = (common.groupBy(F.bitmap_bucket_number(place).alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
     bitmap = np.zeros((BITS >> 15, 1 << 12), np.uint8)
     for block, bits in blocks:
         bitmap[block - 1] = np.frombuffer(bits, np.uint8)
