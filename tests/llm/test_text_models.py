@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.phrases import collocations
+from quarry.llm.phrases import BITS, collocations, common_places, packed_counts
 from quarry.llm.spectrum import UNIT, characteristic_polynomial, largest_roots, unit_eigenvectors
 from quarry.llm.toxicity import is_learnt_from, string_scores, strings, toxicity_score, train_toxicity
 from quarry.llm.whitening import whitened_vectors
@@ -99,6 +99,18 @@ def _collocations(rows, least, most):
             yield lang, rank, phrase.decode(), -a, left, right, total[lang], -score
 
 
+def test_common_hashes_are_found_over_blocks():
+    r = np.random.default_rng(5)
+    hashes = np.concatenate([np.repeat(r.integers(0, 1 << 34, 300, np.uint64), r.integers(1, 9, 300)),
+                             np.full(1000, 7, np.uint64), np.full(4, (1 << 34) - 1, np.uint64)])
+    parts = [packed_counts(x) for x in (*np.array_split(r.permutation(hashes), 3), hashes[:0])]
+    blocks = pa.Table.from_batches(parts).sort_by("part").to_batches(max_chunksize=50)
+    for least in (1, 4, 100):
+        values, n = np.unique(hashes, return_counts=True)
+        found = np.concatenate([b["place"] for b in common_places(iter(blocks), least)])
+        assert sorted(found) == sorted(values[n >= least] % BITS)
+
+
 def test_collocations_equal_brute_force(spark, odd_dir):
     r = np.random.default_rng(5)
     words = ["New", "york", "city", "of", "the", "é", "１", "rain.", "a,b", "\t", "x\ny", "", "N", " "]
