@@ -86,7 +86,8 @@ def search(vectors: DataFrame, is_query: Column, k: int,
         for found in lists.values():
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
 
-    lists = left.join(right, ["dim", "lane"]).select("dim", "query_ids", "queries", "ids", "matrix") \
+    # Spark takes a block for a row of ordinary size and would broadcast gigabytes of them through the driver.
+    lists = left.join(right.hint("merge"), ["dim", "lane"]).select("dim", "query_ids", "queries", "ids", "matrix") \
         .mapInArrow(compare, f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

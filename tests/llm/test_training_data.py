@@ -272,3 +272,11 @@ def test_searches_with_equal_and_repeated_vectors(spark):
         got = sorted((r.rank, r.vec_id) for r in find(vectors, F.col("id") == 0).collect())
         assert got == [(i, i) for i in range(1, 6)]
         assert find(vectors.limit(0), F.col("id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("find", [top_products])
+def test_searches_do_not_broadcast_blocks(spark, capsys, find):
+    vectors = spark.range(100).select(F.col("id").alias("vec_id"), F.array(F.col("id") + 1.0, F.lit(1.0)).alias("embedding"))
+    find(vectors, F.col("id") % 50 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
