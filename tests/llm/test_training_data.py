@@ -274,7 +274,7 @@ def test_searches_with_equal_and_repeated_vectors(spark):
         assert find(vectors.limit(0), F.col("id") == 0).count() == 0
 
 
-@pytest.mark.parametrize("find", [top_products])
+@pytest.mark.parametrize("find", [top_products, nearest_neighbours])
 def test_searches_do_not_broadcast_blocks(spark, capsys, find):
     vectors = spark.range(100).select(F.col("id").alias("vec_id"), F.array(F.col("id") + 1.0, F.lit(1.0)).alias("embedding"))
     find(vectors, F.col("id") % 50 == 0).explain()
