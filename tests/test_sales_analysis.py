@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,15 @@ def test_suggestions_do_not_depend_on_blocks(spark, small_dir):
     assert retail.product_suggestions(lines.limit(0)).count() == 0
 
 
+def test_a_block_gives_only_its_best_suggestions():
+    held = pa.table({"customername": ["x", "x", "y"], "productcode": ["a", "b", "c"]})
+    pairs = [("a", "b", 9), ("a", "c", 2), ("b", "c", 3), ("a", "d", 5), ("a", "e", 4), ("b", "f", 5), ("c", "a", 1)]
+    similar = pa.table(dict(zip(("productcode", "other", "similarity"), zip(*((a, b, n * 10**17) for a, b, n in pairs)))))
+    got = retail.best_suggestions(2)(held, similar).to_pylist()
+    assert [tuple(r.values()) for r in got] == [("x", "c", 0.5), ("x", "d", 0.5), ("y", "a", 0.1)]
+    assert retail.best_suggestions(2)(held, similar.slice(0, 0)).num_rows == 0
+
+
 def test_labels_are_filled_in_and_doubted(spark):
     # Two made-up groups of points, with one wrong and three unclear labels.
     places = [(0.0, "Ok")] * 5 + [(0.0, "Fail"), (0.0, None), (9.0, "ok")] + [(9.0, "Fail")] * 5 + [(9.0, "Fail "), (float("nan"), "Ok"), (None, None)]
