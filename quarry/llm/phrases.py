@@ -31,8 +31,7 @@ TOGETHER, ROWS, BITS = 1 << 23, 1 << 17, 1 << 26
 PARTS, LOW, FULL = 1 << 10, 24, 100
 
 # Texts with A-Z in lower case, tabs as spaces, and full stops for all that ends a piece.
-PLAIN = np.frombuffer(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r",
-                                      b"abcdefghijklmnopqrstuvwxyz ........."), np.uint8)
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
 SPACE, STOP = b" ."
 
 
@@ -41,7 +40,7 @@ def words_of(texts: pa.Array) -> Iterator[tuple[pa.DictionaryArray, np.ndarray,
     data, bounds = utf8(texts)
     for run in runs(np.diff(bounds) + 1, TOGETHER):
         own = bounds[run.start:run.stop + 1] - bounds[run.start]
-        plain = PLAIN[data[bounds[run.start]:bounds[run.stop]]]
+        plain = np.frombuffer(data[bounds[run.start]:bounds[run.stop]].tobytes().translate(PLAIN), np.uint8)
         inside = (plain != SPACE) & (plain != STOP)
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -50,9 +49,12 @@ def words_of(texts: pa.Array) -> Iterator[tuple[pa.DictionaryArray, np.ndarray,
         at = np.flatnonzero(begins)
         text = np.searchsorted(own, at, side="right") - 1
         chars = plain[inside]
-        ends = np.append((np.cumsum(inside) - 1)[at], len(chars)).astype(np.int64)
+        # Places of words and stops only: a number for every byte would take eight times the text.
+        last = inside.copy()
+        last[:-1] &= ~inside[1:] | begins[1:]
+        ends = np.append(0, np.cumsum(np.flatnonzero(last) + 1 - at))
         words = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(chars)])
-        yield words.dictionary_encode(), text + run.start, np.cumsum(plain == STOP)[at] + text
+        yield words.dictionary_encode(), text + run.start, np.searchsorted(np.flatnonzero(plain == STOP), at) + text
 
 
 def hashes_of(words: pa.DictionaryArray) -> np.ndarray:

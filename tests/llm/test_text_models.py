@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.phrases import BITS, collocations, common_places, packed_counts
+from quarry.llm.phrases import BITS, collocations, common_places, packed_counts, words_of
 from quarry.llm.spectrum import UNIT, characteristic_polynomial, largest_roots, unit_eigenvectors
 from quarry.llm.toxicity import is_learnt_from, string_scores, strings, toxicity_score, train_toxicity
 from quarry.llm.whitening import whitened_vectors
@@ -183,3 +183,13 @@ def test_whitening_without_variance(spark):
     vectors = spark.createDataFrame([(1, [0.5, 2.0]), (2, [0.5, 2.0])], "vec_id long, embedding array<double>")
     assert {tuple(r)[1:] for r in whitened_vectors(vectors).collect()} == {(c, 2, 0, None, None, None) for c in (1, 2)}
     assert whitened_vectors(vectors.limit(0)).count() == 0
+
+
+def test_splitting_words_takes_a_few_times_the_text():
+    import tracemalloc
+    texts = pa.array(["as the collocations " * 400] * 1000)
+    tracemalloc.start()
+    found = sum(len(text) for _, text, _ in words_of(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 1_200_000 and peak < 12 * 8_000_000
