@@ -1,13 +1,12 @@
 """Collocations: phrases of two and three words that occur more often than their parts suggest.
 
-Every word is counted once, with the two words that follow it as further columns
-(null past the end of a piece of text). ROLLUP over these columns sums the counts of
-all windows that begin alike, which gives the counts of the shorter phrases too.
-
-Most windows occur once or twice. Bitmaps of the hashes of all words, pairs and triples
-that occur often enough let the windows end before they become rare, so that most
-are alike and few have to be shuffled. The bitmaps only save work: what slips through
-is dropped by its count.
+Every task counts the words, pairs and triples of its texts, and the counts of equal
+phrases are summed after a shuffle. The phrases travel in compressed blocks, those that
+begin alike side by side, which takes a fraction of a row for each.
+
+Most phrases occur once or twice. Bitmaps of the hashes of all words, pairs and triples
+that occur often enough keep the rare ones out of the shuffle. The bitmaps only save work:
+what slips through is dropped by its count.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ from quarry.llm.texts import runs, utf8
 # Bytes of text that a task counts at a time, rows of a result batch, and bits of a bitmap.
 TOGETHER, ROWS, BITS = 1 << 23, 1 << 17, 1 << 26
 
+# Parts that the phrases of a language are dealt into.
+GROUPS = 64
+
 # To find common phrases, hashes are cut to 34 bits: PARTS tables of 2^24 counters each.
 # Counters stop at FULL, so that two of them add up within a byte.
 PARTS, LOW, FULL = 1 << 10, 24, 100
@@ -148,42 +151,77 @@ def bitmap_of_common(texts: DataFrame, least: int, known: list[np.ndarray]) -> n
     return bitmap.reshape(-1)
 
 
-def longest_windows(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``word_1`` to ``word_3`` and their count ``n`` within a task's share of the texts.
+def packed_phrases(lang: pa.DictionaryArray, words: pa.DictionaryArray, text: np.ndarray, piece: np.ndarray,
+                   known: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each phrase occurs in some texts: a row per language and ``part``, with ``phrases``, one a line, and counts ``n``.
 
-    A column is null past the end of a piece, and where the words up to it do not occur
-    ``least`` times together.
+    Both are compressed; ``size`` and ``number`` are the bytes and the number of the lines. Phrases with the same
+    first two words lie in the same part, next to each other. The empty phrase counts all words of a language.
     """
-    known: list[np.ndarray] = []
-    for _ in range(3):
-        known.append(bitmap_of_common(docs.select("text"), least, known))
+    own, hashes, langs = np.asarray(words.indices).astype(np.int64), hashes_of(words), np.asarray(lang.indices)
+    window, part, found = langs[text].astype(np.int64), np.zeros(len(own), np.uint8), []
+    for size, at in enumerate([np.arange(len(own)), *phrases_in(hashes[own], piece, known)[0]]):
+        if size:  # number the distinct windows, one more word at a time
+            window[at] = window[at] * len(hashes) + own[at + size - 1]
+        if size in (1, 2):
+            start = hashes[own[at]]
+            part[at] = (start if size == 1 else pair_hashes(start, hashes[own[at + 1]])) % np.uint64(GROUPS)
+        _, first, window[at], n = np.unique(window[at], return_index=True, return_inverse=True, return_counts=True)
+        found.append((at[first], np.full(len(n), size), part[at[first]], n))
+    at, size, part, n = (np.concatenate(x) for x in zip(*found))
+    group = langs[text[at]].astype(np.int64) * GROUPS + part
+    order = np.argsort(group, kind="stable")
+    at, size, group, n = at[order], size[order], group[order], n[order].astype("<i4")
+    columns = [words.dictionary.take(pa.array(own[np.minimum(at + k, len(own) - 1)], mask=size <= k)) for k in range(3)]
+    space, nothing, line = (pa.scalar(x, pa.large_binary()) for x in (b" ", b"", b"\n"))
+    phrases = pc.binary_join_element_wise(columns[0].fill_null(nothing), *columns[1:], space, null_handling="skip")
+    data, ends = utf8(pc.binary_join_element_wise(phrases, nothing, line))
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    rows = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
+        lines = data[ends[start]:ends[end] - 1].tobytes()
+        rows.append((pa.compress(lines, "zstd", asbytes=True), len(lines),
+                     pa.compress(n[start:end].tobytes(), "zstd", asbytes=True), end - start))
+    packed = [pa.array(column, kind) for column, kind in
+              zip(zip(*rows) if rows else [[]] * 4, (pa.binary(), pa.int32(), pa.binary(), pa.int32()))]
+    return pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(group[starts] // GROUPS)),
+                                       pa.array((group[starts] % GROUPS).astype(np.int32)), *packed],
+                                      names=["lang", "part", "phrases", "size", "n", "number"])
+
+
+def common_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The phrases that occur ``least`` times, from :func:`packed_phrases` in order of language and part.
+
+    Equal phrases are summed whenever their rows have doubled, so that only distinct ones are held.
+    """
+    own, waiting, rows, room = None, [], 0, ROWS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang = batch["lang"].dictionary_encode()
-            for words, text, piece in words_of(batch["text"]):
-                own = np.asarray(words.indices).astype(np.int64)
-                columns = []  # word numbers from 1; 0 is null
-                for lead, at in enumerate(phrases_in(hashes_of(words)[own], piece, known)[0]):
-                    columns.append(np.zeros_like(own))
-                    columns[-1][at] = own[at + lead] + 1
-                key = np.asarray(lang.indices).astype(np.int64)[text]
-                for column in columns:  # number the distinct windows, one more column at a time
-                    key = np.asarray(pa.array(key * (len(words.dictionary) + 1) + column).dictionary_encode().indices).astype(np.int64)
-                n = np.bincount(key)
-                row = np.empty(len(n), np.int64)
-                row[key[::-1]] = np.arange(len(key))[::-1]
-                dictionary = words.dictionary.cast(pa.large_string())
-                for start in range(0, len(n), ROWS):
-                    some = row[start:start + ROWS]
-                    yield pa.RecordBatch.from_arrays(
-                        [lang.dictionary.take(lang.indices.take(pa.array(text[some]))),
-                         *(dictionary.take(pa.array(c[some] - 1, mask=c[some] == 0)).cast(pa.string())
-                           for c in columns),
-                         pa.array(n[start:start + ROWS])], names=["lang", "word_1", "word_2", "word_3", "n"])
-
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text") \
-        .mapInArrow(count, "lang string, word_1 string, word_2 string, word_3 string, n long")
+    def summed() -> pa.Table:
+        table = pa.concat_tables(waiting).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        return pa.table({"phrase": table["phrase"], "n": table["n_sum"]})
+
+    def common() -> Iterator[pa.RecordBatch]:
+        if waiting:
+            table = summed()
+            table = table.filter(pc.or_(pc.greater_equal(table["n"], least), pc.equal(table["phrase"], b"")))
+            for some in table.to_batches(max_chunksize=ROWS):
+                yield pa.RecordBatch.from_arrays([pa.repeat(own[0], len(some)), some["phrase"].cast(pa.string()), some["n"]],
+                                                 names=["lang", "phrase", "n"])
+
+    for batch in batches:
+        for lang, part, phrases, size, n, number in zip(*(column.to_pylist() for column in batch.columns)):
+            if (lang, part) != own:
+                yield from common()
+                own, waiting, rows, room = (lang, part), [], 0, ROWS
+            lines = pa.array([pa.decompress(phrases, size, "zstd", asbytes=True)], pa.binary())
+            counts = np.frombuffer(pa.decompress(n, 4 * number, "zstd", asbytes=True), "<i4")
+            waiting.append(pa.table({"phrase": pc.split_pattern(lines, b"\n").values, "n": counts.astype(np.int64)}))
+            rows += number
+            if rows > room:
+                waiting = [summed()]
+                rows = len(waiting[0])
+                room = max(ROWS, 2 * rows)
+    yield from common()
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -191,15 +229,22 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
     The row of a language with no words has the number of all its words.
     """
-    columns = ["word_1", "word_2", "word_3"]
-    summed = (longest_windows(docs, least).rollup("lang", *columns)
-              .agg(F.sum("n").alias("n"), F.grouping_id().alias("summed")))
-    # A subtotal has as many words as columns that are not summed up; nulls in those are padding.
-    parts = [F.when(F.col("summed") == (1 << (3 - k)) - 1, F.array(*columns[:k]) if k else F.array().cast("array<string>"))
-             for k in range(4)]
-    whole = summed.select("lang", F.coalesce(*parts).alias("words"), "n")
-    return whole.where(F.col("words").isNotNull() & ~F.exists("words", lambda w: w.isNull())
-                       & ((F.col("n") >= least) | (F.size("words") == 0)))
+    known: list[np.ndarray] = []
+    for _ in range(3):
+        known.append(bitmap_of_common(docs.select("text"), least, known))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang = batch["lang"].dictionary_encode()
+            for words, text, piece in words_of(batch["text"]):
+                yield packed_phrases(lang, words, text, piece, known)
+
+    packed = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text") \
+        .mapInArrow(count, "lang string, part int, phrases binary, size int, n binary, number int")
+    common = (packed.repartition("lang", "part").sortWithinPartitions("lang", "part")
+              .mapInArrow(lambda batches: common_phrases(batches, least), "lang string, phrase string, n long"))
+    words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
+    return common.select("lang", words.alias("words"), "n")
 
 
 def collocations(docs: DataFrame, least: int = 10, most: int = 2000, hidden: int = 50) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.phrases import BITS, collocations, common_places, packed_counts, words_of
+from quarry.llm.phrases import BITS, collocations, common_phrases, common_places, packed_counts, packed_phrases, words_of
 from quarry.llm.spectrum import UNIT, characteristic_polynomial, largest_roots, unit_eigenvectors
 from quarry.llm.toxicity import is_learnt_from, string_scores, strings, toxicity_score, train_toxicity
 from quarry.llm.whitening import whitened_vectors
@@ -111,6 +111,25 @@ def test_common_hashes_are_found_over_blocks():
         assert sorted(found) == sorted(values[n >= least] % BITS)
 
 
+def test_phrases_are_summed_from_small_blocks():
+    r = np.random.default_rng(8)
+    vocabulary = np.array(["".join(r.choice(list("abcdefgh"), 6)) for _ in range(300)])
+    texts = [" ".join(vocabulary[r.zipf(1.3, 200) % 300]) for _ in range(1000)]
+    lang = pa.array(["en", "de"] * 500).dictionary_encode()
+    everything, blocks = [np.full(BITS // 8, 255, np.uint8)] * 3, []
+    for half in (slice(0, 500), slice(500, 1000)):
+        for words, text, piece in words_of(pa.array(texts[half])):
+            blocks.append(packed_phrases(lang[half], words, text, piece, everything))
+    table = pa.Table.from_batches(blocks)
+    phrases = sum(table["number"].to_pylist())
+    assert phrases > 100_000 and table.nbytes < 12 * phrases  # a phrase of three words alone has 20 bytes
+    got = {(row["lang"], row["phrase"]): row["n"] for batch in common_phrases(
+        iter(table.sort_by([("lang", "ascending"), ("part", "ascending")]).to_batches(max_chunksize=7)), 5) for row in batch.to_pylist()}
+    want = Counter((lang, " ".join(words[i:i + k])) for lang, words in zip(["en", "de"] * 500, map(str.split, texts))
+                   for k in (1, 2, 3) for i in range(len(words) - k + 1))
+    assert got == {p: n for p, n in want.items() if n >= 5} | {("en", ""): 100_000, ("de", ""): 100_000}
+
+
 def test_collocations_equal_brute_force(spark, odd_dir):
     r = np.random.default_rng(5)
     words = ["New", "york", "city", "of", "the", "é", "１", "rain.", "a,b", "\t", "x\ny", "", "N", " "]
