op6_neighbours: queries of a tile share the steps of the search

Symptom: the search for near vectors spends most of its CPU time in Python, about 1260 seconds per GB of input.
Evidence: each query went through the leaves of each shard alone; on 51,282 vectors one shard took 65,000 steps on 128 rows each.
Fix: queries take their leaves in turns, and all those at the same leaf are compared with it in one matrix product; blocks are read in place instead of copied. Method, stopping test and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 165 -> 114 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7658 -> 2366 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.52 GB, longest task 794 -> 198 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 242 -> 138 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.vectors import finite_vectors, first_k, search
 
-LEAF = 128
+# Rows in a leaf at most; queries that go through a tree together, and pairs of vectors compared
+# at a time, both to bound memory.
+LEAF, TOGETHER, PAIRS = 128, 768, 1024
 
 
 @lru_cache
@@ -44,41 +46,79 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
-def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row, so that equal vectors have equal scores wherever they stand."""
-    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+def box_distances(points: np.ndarray, low: np.ndarray, leaves: list[np.ndarray]) -> np.ndarray:
+    """The squared distance of every point to the box around every leaf."""
+    apart = np.empty((len(points), len(leaves)))
+    for leaf, rows in enumerate(leaves):
+        gap = np.maximum(np.maximum(low[rows].min(axis=0) - points, points - low[rows].max(axis=0)), 0)
+        apart[:, leaf] = (gap * gap).sum(axis=1)
+    return apart
+
+
+def cosines(a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray) -> np.ndarray:
+    """Pair by pair, so that equal vectors have equal scores wherever they stand."""
+    scores = np.empty(len(a_rows))
+    for at in range(0, len(scores), PAIRS):
+        x, y = a[a_rows[at:at + PAIRS]], b[b_rows[at:at + PAIRS]]
+        scores[at:at + PAIRS] = (x * y).sum(axis=1) / (np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1)))
+    return scores
 
 
 def nearest(k: int, projections: int, chance: float, seed: int):
-    """The search of one tile of queries in one shard."""
+    """The search of one tile of queries in one shard.
+
+    Every query goes through the leaves from near to far. They do so in turns, so
+    that all queries that are at the same leaf are compared with it in one product.
+    """
     limit = chi_square_quantile(chance, projections)
 
     def best(query_ids, queries, ids, matrix):
         directions = np.random.default_rng(seed).normal(size=(matrix.shape[1], projections))
         unit, asked = (x / np.sqrt((x * x).sum(axis=1, keepdims=True)) for x in (matrix, queries))
         low, wanted = unit @ directions, asked @ directions
+        low_square, wanted_square = (low * low).sum(axis=1), (wanted * wanted).sum(axis=1)
         leaves = kd_leaves(low)
-        boxes = np.array([(low[rows].min(axis=0), low[rows].max(axis=0)) for rows in leaves])
-        found = []
-        for i, query_id in enumerate(query_ids):
-            gap = np.maximum(np.maximum(boxes[:, 0] - wanted[i], wanted[i] - boxes[:, 1]), 0)
-            bound = (gap * gap).sum(axis=1)
-            kept, scores, reach = np.empty(0, np.int64), np.empty(0), np.inf
-            for leaf in np.argsort(bound, kind="stable"):
-                if bound[leaf] > reach * limit:  # the stopping test: all that follow are farther
+        members = np.array([np.resize(rows, LEAF) for rows in leaves])
+        bounds = box_distances(wanted, low, leaves)
+        path = np.argsort(bounds, axis=1, kind="stable")
+        # One score more than k is kept: the reach stays open until more than k rows were met.
+        top, reach = np.full((len(queries), k + 1), -np.inf), np.full(len(queries), np.inf)
+
+        def leaf_scores(asking, at):
+            """Scores of each query with the rows of its leaf within reach; -inf for all others."""
+            scores = np.full((len(asking), LEAF), -np.inf)
+            for leaf in np.unique(at):
+                here, rows = np.flatnonzero(at == leaf), leaves[leaf]
+                some = asking[here]
+                apart = wanted_square[some, None] + low_square[rows] - 2 * (wanted[some] @ low[rows].T)
+                near = (apart <= reach[some, None] * limit + 1e-12) & (ids[rows] != query_ids[some, None])
+                scores[here, :len(rows)] = np.where(near, asked[some] @ unit[rows].T, -np.inf)
+            return scores
+
+        def walk(asking):
+            """The k best rows for each of the queries ``asking``, and their exact scores."""
+            found = query_ids[:0], ids[:0], np.empty(0)
+            for turn in range(len(leaves)):
+                # The stopping test: all leaves that follow are farther.
+                asking = asking[~(bounds[asking, path[asking, turn]] > reach[asking] * limit)]
+                if not len(asking):
                     break
-                rows = leaves[leaf]
-                apart = low[rows] - wanted[i]
-                rows = rows[((apart * apart).sum(axis=1) <= reach * limit) & (ids[rows] != query_id)]
-                kept, scores = np.append(kept, rows), np.append(scores, unit[rows] @ asked[i])
-                if len(kept) > k:
-                    kth = np.partition(scores, len(scores) - k)[len(scores) - k]
-                    near = scores >= kth - 1e-12  # keep ties; rounding is settled below
-                    kept, scores = kept[near], scores[near]
-                    reach = max(2 - 2 * kth, 0) + 1e-12
-            found.append(first_k(np.full(len(kept), query_id), ids[kept],
-                                 cosines(matrix[kept], np.broadcast_to(queries[i], (len(kept), queries.shape[1]))), k))
-        return tuple(np.concatenate(x) for x in zip(*found))
+                scores = leaf_scores(asking, path[asking, turn])
+                better = scores.max(axis=1) >= top[asking, 0] - 1e-12
+                some, scores = asking[better], scores[better]
+                top[some] = np.sort(np.hstack((top[some], scores)), axis=1)[:, -k - 1:]
+                kth = top[some, 1]
+                reach[some] = np.where(top[some, 0] > -np.inf, np.maximum(2 - 2 * kth, 0) + 1e-12, np.inf)
+                # Ties stay in; rounding is settled by the exact scores.
+                query, place = np.nonzero((scores >= kth[:, None] - 1e-12) & (scores > -np.inf))
+                query = some[query]
+                row = members[path[query, turn], place]
+                exact = cosines(matrix, row, queries, query)
+                found = first_k(*(np.concatenate(x) for x in zip(found, (query_ids[query], ids[row], exact))), k)
+            return found
+
+        parts = [walk(np.arange(at, min(at + TOGETHER, len(queries)))) for at in range(0, len(queries), TOGETHER)]
+        return tuple(np.concatenate(x) for x in zip(*parts))
     return best
 
 

@@ -76,8 +76,9 @@ def search(vectors: DataFrame, is_query: Column, k: int,
         lists: dict[bytes, tuple[np.ndarray, ...]] = {}
         for batch in batches:
             for row in range(len(batch)):
-                dim, tile_ids, tile, shard_ids, matrix = (batch[c][row].as_py() for c in
-                                                          ("dim", "query_ids", "queries", "ids", "matrix"))
+                dim, tile_ids = batch["dim"][row].as_py(), batch["query_ids"][row].as_py()
+                # Read in place: these are the large ones.
+                tile, shard_ids, matrix = (batch[c][row].as_buffer() for c in ("queries", "ids", "matrix"))
                 found = best(np.frombuffer(tile_ids, np.int64), np.frombuffer(tile).reshape(-1, dim),
                              np.frombuffer(shard_ids, np.int64), np.frombuffer(matrix).reshape(-1, dim))
                 if tile_ids in lists:

@@ -1,5 +1,6 @@
 """The training-data operators against brute force and round trips, odd rows included."""
 
+import sys
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from quarry.llm.cutting import cutting_plan
 from quarry.llm.huffman import Code, code_lengths
 from quarry.llm.language import LanguageModel, language, train_language
 from quarry.llm.mixing import mixed
-from quarry.llm.neighbours import nearest_neighbours
+from quarry.llm.neighbours import nearest, nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import AttentionModel, in_learning_part, quality_score, train_quality
 from quarry.llm.sharding import hilbert_index, hilbert_shards
@@ -280,3 +281,32 @@ def test_searches_do_not_broadcast_blocks(spark, capsys, find):
     find(vectors, F.col("id") % 50 == 0).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_queries_share_the_steps_of_a_neighbour_search():
+    vectors = np.random.default_rng(3).normal(size=(1000, 16))
+    ids, search, calls = np.arange(1000), nearest(5, projections=12, chance=0.9, seed=7), []
+    for n in (100, 800):
+        steps = []
+        sys.setprofile(lambda frame, event, arg, steps=steps: steps.append(1) if event == "c_call" else None)
+        try:
+            search(ids[:n], vectors[:n], ids, vectors)
+        finally:
+            sys.setprofile(None)
+        calls.append(len(steps))
+    assert calls[1] < 2 * calls[0]
+
+
+def test_neighbours_among_copies_and_few_vectors():
+    vectors = np.random.default_rng(3).normal(size=(600, 16))
+    vectors[::3] = vectors[0] * np.arange(1, 201)[:, None]  # one direction, many lengths
+    vectors[1::6] = vectors[1]
+    ids, search = np.random.default_rng(4).permutation(600), nearest(5, projections=12, chance=0.9, seed=7)
+    query, found, score = search(ids, vectors, ids, vectors)
+    copies = np.sort(ids[1::6])
+    for i in copies:
+        assert found[query == i].tolist() == [c for c in copies if c != i][:5]
+    assert (query != found).all() and (score[np.isin(query, ids[::3])] > 1 - 1e-12).all()
+    for n in (1, 2, 6, 7):  # no more neighbours than there are other vectors
+        query, found, _ = search(ids[:n], vectors[:n], ids[:n], vectors[:n])
+        assert len(set(zip(query, found))) == len(query) == n * min(n - 1, 5)
