@@ -132,5 +132,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, project
     not finite take no part. ``is_query`` is a condition on ``id``. A repeated row is found as often as it
     occurs, but asked once. An empty table gives no rows.
     """
-    whole = finite_vectors(vectors, id_column, column).where(F.exists("vector", lambda x: x != 0))
-    return search(whole, is_query, k, nearest(k, projections, chance, seed), "double")
+    def usable(rows: DataFrame) -> DataFrame:
+        return finite_vectors(rows, "id", "vector").where(F.exists("vector", lambda x: x != 0))
+
+    table = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(column).alias("vector"))
+    return search(table, usable, is_query, k, nearest(k, projections, chance, seed), "double")

@@ -46,6 +46,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     take no part. ``is_query`` is a condition on ``id``. A repeated row is found as often as it
     occurs, but asked once. An empty table gives no rows.
     """
-    whole = finite_vectors(vectors, id_column, column) \
-        .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
-    return search(whole, is_query, k, best_products(k), "long")
+    def usable(rows: DataFrame) -> DataFrame:
+        return finite_vectors(rows, "id", "vector") \
+            .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
+
+    table = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(column).alias("vector"))
+    return search(table, usable, is_query, k, best_products(k), "long")

@@ -50,21 +50,23 @@ def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
         yield block(dim)
 
 
-def search(vectors: DataFrame, is_query: Column, k: int,
+def search(table: DataFrame, usable: Callable[[DataFrame], DataFrame], is_query: Column, k: int,
            best: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]],
            score_type: str) -> DataFrame:
     """The ``k`` best candidates of every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``vectors`` has ``id`` and ``vector``; the queries are rows of it, and a
+    ``usable`` takes rows of ``table``, which has a column ``id``, and returns ``id`` and
+    ``vector`` of those that take part. The queries are some of them, and a
     query's own id is no candidate. ``best(query_ids, queries, ids, matrix)``
     returns query ids, candidate ids and scores, with the best k of one shard for
     each query. The lists are merged as a tree: shard by shard in a task, then
     the tasks of a query. Equal scores go to the smaller id. Only vectors of the
     same dimension are compared.
     """
-    shards = vectors.mapInArrow(lambda batches: _blocks(batches, SHARD), BLOCK)
-    queries = vectors.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
-    total, asked = vectors.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
+    shards = usable(table).mapInArrow(lambda batches: _blocks(batches, SHARD), BLOCK)
+    queries = usable(table.where(is_query)).groupBy("id").agg(F.min("vector").alias("vector"))
+    # These only size the tiles and lanes, so rows that take no part may count, and no vector is read.
+    total, asked = table.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     tiles, width = max(1, -(-asked // TILE)), max(LANES, total // (4 * SHARD))
     grouped = queries.repartition(tiles, F.pmod(F.xxhash64("id"), F.lit(tiles)))
     query_tiles = grouped.mapInArrow(lambda batches: _blocks(batches, TILE), BLOCK)

@@ -310,3 +310,10 @@ def test_neighbours_among_copies_and_few_vectors():
     for n in (1, 2, 6, 7):  # no more neighbours than there are other vectors
         query, found, _ = search(ids[:n], vectors[:n], ids[:n], vectors[:n])
         assert len(set(zip(query, found))) == len(query) == n * min(n - 1, 5)
+
+
+@pytest.mark.parametrize("find", [top_products, nearest_neighbours])
+def test_searches_are_sized_without_reading_vectors(spark, find):
+    unreadable = F.raise_error(F.lit("a vector was read")).cast("array<double>")
+    found = find(spark.range(100).select(F.col("id").alias("vec_id"), unreadable.alias("embedding")), F.col("id") % 50 == 0)
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
